@@ -101,7 +101,7 @@ def assert_same_rows(spark_df, sql, duck, key=None, rel=1e-7):
     """The Spark result equals the DuckDB result as a bag of rows."""
     cols = spark_df.columns
     got = [tuple(_plain(v) for v in r) for r in spark_df.collect()]
-    rel_ = duck.execute(f"SELECT {', '.join(cols)} FROM ({sql}) q")
+    rel_ = duck.execute(f"SELECT {', '.join(f'q.\"{c}\"' for c in cols)} FROM ({sql}) q")
     want = [tuple(_plain(v) for v in r) for r in rel_.fetchall()]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     idx = [cols.index(k) for k in key] if key else list(range(len(cols)))
