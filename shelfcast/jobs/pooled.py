@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import encode as E
 from shelfcast.operators import prepare as prep
+from shelfcast.plans import compare_pooled as CP
+from shelfcast.plans import mixed_demand as MD
 from shelfcast.plans import pooled as PL
 from shelfcast.sources import tables
 
@@ -160,3 +162,46 @@ class _CustomFeatureModel(PL.LinearDemandModel):
 def custom_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backtest of the attribute model extended with user-derived features."""
     return PL.backtest(_CustomFeatureModel(), frame(spark, tables_dir))
+
+
+# --- mixed-effects jobs ----------------------------------------------------------------------
+
+def _mixed(spark, tables_dir, make):
+    f = frame(spark, tables_dir)
+    return make().fit(f), f
+
+
+def mixed_random_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.holdout_predictions(MD.random_slopes(), frame(spark, tables_dir))
+
+
+def mixed_random_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.holdout_predictions(MD.random_intercept(), frame(spark, tables_dir))
+
+
+def mixed_general(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.holdout_predictions(MD.general(), frame(spark, tables_dir))
+
+
+def mixed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, _ = _mixed(spark, tables_dir, MD.random_slopes)
+    return MD.mixed_summary(model)
+
+
+def product_elasticities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, _ = _mixed(spark, tables_dir, MD.random_slopes)
+    return MD.product_elasticities(model)
+
+
+def backtest_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MD.backtest_mixed(frame(spark, tables_dir))
+
+
+def violations_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, f = _mixed(spark, tables_dir, MD.random_slopes)
+    v = PL.price_cut_violations(model, f)
+    return v.select(F.lit(model.name).alias("model"), "markets", "violation_rate")
+
+
+def compare_pooled_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CP.compare_pooled_models(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
