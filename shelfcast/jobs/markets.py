@@ -61,25 +61,6 @@ def group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.group_sizes(f)
 
 
-def _demo_utilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout rows of the choice dataset with the utility ``u = -2 logprice``."""
-    c = choice_frame(spark, tables_dir).filter(F.col("split") == "test")
-    return c.withColumn("u", F.lit(-2.0) * F.col("logprice"))
-
-
-def logit_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logit conversion of a fixed price-only utility, market by market."""
-    return M.logit_units(_demo_utilities(spark, tables_dir)).select(
-        "iri_key", "week", "colupc", "predicted_eq_units"
-    )
-
-
-def logit_units_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.logit_units_observed(_demo_utilities(spark, tables_dir)).select(
-        "iri_key", "week", "colupc", "predicted_eq_units"
-    )
-
-
 # Reference SQL (DuckDB) for the market jobs.
 _F = f"({PREPARED_FRAME_SQL})"
 
@@ -130,20 +111,3 @@ SELECT count(*)::BIGINT AS n_products, min(n)::BIGINT AS min_rows, max(n)::BIGIN
        avg(n) AS mean_rows
 FROM (SELECT colupc, count(*) AS n FROM {_F} f WHERE week < 1375 GROUP BY colupc)
 """
-
-_U = f"""
-SELECT m.*, -2 * ln(greatest(f.price, 0.01)) AS u FROM ({MARKET_SHARES_SQL}) m
-JOIN {_F} f USING (iri_key, week, colupc) WHERE m.week >= 1375
-"""
-
-LOGIT_UNITS_SQL = f"""
-SELECT iri_key, week, colupc,
-       market_potential * exp(u) / (1 + sum(exp(u)) OVER (PARTITION BY iri_key, week))
-         AS predicted_eq_units
-FROM ({_U}) x
-"""
-
-LOGIT_UNITS_OBSERVED_SQL = f"""
-SELECT iri_key, week, colupc, exp(u) * outside_share * market_potential AS predicted_eq_units
-FROM ({_U}) x
-"""

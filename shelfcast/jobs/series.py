@@ -79,13 +79,6 @@ def eligible_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.eligible_series(panel(spark, tables_dir), 10).select("iri_key", "colupc", "train_rows", "test_rows")
 
 
-def align_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alignment of a declining path (last training value minus one per step)."""
-    p = panel(spark, tables_dir)
-    paths = fc.forecast_paths(p, fc.LinearTrend)
-    return S.align_horizon(paths, p, "path")
-
-
 def seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.seasonal_naive(panel(spark, tables_dir))
 
@@ -224,14 +217,6 @@ JOIN {_COUNTS} n ON s.iri_key = n.iri_key AND s.colupc = n.colupc AND n.train_ro
 JOIN {_TRAIN_DESC} t ON s.iri_key = t.iri_key AND s.colupc = t.colupc AND t.rd = 52 - least(s.j, 51)
 """
 
-ALIGN_HORIZON_SQL = f"""
-SELECT s.iri_key, s.week, s.colupc, (s.j + 1)::INT AS step, greatest(t.units - s.j, 0.0) AS predicted_units
-FROM {_TEST_STEPS} s
-JOIN {_COUNTS} n ON s.iri_key = n.iri_key AND s.colupc = n.colupc AND n.train_rows >= 10
-JOIN {_TRAIN_DESC} t ON s.iri_key = t.iri_key AND s.colupc = t.colupc AND t.rd = 1
-WHERE s.j < 52
-"""
-
 CONTEXT_MEAN_FORECAST_SQL = f"""
 WITH m AS (
   SELECT t.iri_key, t.colupc, avg(t.units) AS mu

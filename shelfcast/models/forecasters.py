@@ -65,19 +65,6 @@ class ContextMean:
         return np.repeat(means[:, None], horizon, axis=1)
 
 
-class LinearTrend:
-    """Path ``last - (j - 1)`` for step ``j``: a fixed unit decline per step.
-
-    Used to exercise the horizon alignment with a path whose steps differ.
-    """
-
-    name = "linear_trend"
-
-    def predict(self, contexts, lengths, horizon):
-        last = contexts[:, -1]
-        return last[:, None] - np.arange(horizon)[None, :]
-
-
 class ContextBootstrap:
     """Each sample path draws every step uniformly from the context.
 

@@ -20,8 +20,6 @@ CASES = [
     (J.choice_dataset, J.CHOICE_DATASET_SQL, SK),
     (J.attach_market_potential, J.MARKET_POTENTIAL_ROWS_SQL, SK),
     (J.group_sizes, J.GROUP_SIZES_SQL, None),
-    (J.logit_units, J.LOGIT_UNITS_SQL, SK),
-    (J.logit_units_observed, J.LOGIT_UNITS_OBSERVED_SQL, SK),
 ]
 
 

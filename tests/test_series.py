@@ -27,7 +27,6 @@ CASES = [
     (J.supervised_rows, J.SUPERVISED_ROWS_SQL, K3),
     (J.context_window, J.CONTEXT_WINDOW_SQL, ["iri_key", "colupc"]),
     (J.seasonal_naive, J.SEASONAL_NAIVE_SQL, K3),
-    (J.align_horizon, J.ALIGN_HORIZON_SQL, K3),
     (J.context_mean_forecast, J.CONTEXT_MEAN_FORECAST_SQL, K3),
     (J.market_sample, J.MARKET_SAMPLE_SQL, ["iri_key", "week"]),
     (J.backtest_seasonal_naive, J.BACKTEST_SEASONAL_NAIVE_SQL, ["model"]),
