@@ -50,7 +50,7 @@ def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of stores that sold before the cutoff, with a training flag."""
-    s = prep.training_stores(tables.sales(spark, tables_dir))
+    s = prep.training_stores(tables.sales(spark, tables_dir, persist=True))
     return s.select("iri_key", "week", "colupc", (F.col("week") < prep.CUTOFF).alias("in_train"))
 
 
@@ -72,7 +72,7 @@ def unmatched_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def week_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = prep.week_index(tables.sales(spark, tables_dir))
+    s = prep.week_index(tables.sales(spark, tables_dir, persist=True))
     return s.select("iri_key", "week", "colupc", "numweek")
 
 
@@ -109,7 +109,7 @@ def promo_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = prep.standardize_price(prep.log_transforms(tables.sales(spark, tables_dir), overwrite=True))
+    s = prep.standardize_price(prep.log_transforms(tables.sales(spark, tables_dir, persist=True), overwrite=True))
     return s.select("iri_key", "week", "colupc", "logprice_z")
 
 
@@ -121,7 +121,7 @@ def price_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_sales_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trainer's modelling frame (see ``operators.prepare``)."""
-    return prep.prepare_sales_frame(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+    return prep.prepare_sales_frame(tables.sales(spark, tables_dir, persist=True), tables.products(spark, tables_dir))
 
 
 # Reference SQL (DuckDB, over the raw tables as views) stating what each job

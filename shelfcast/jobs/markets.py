@@ -12,7 +12,7 @@ from shelfcast.sources import tables
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prep.prepare_sales_frame(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+    return tables.prepared_frame(spark, tables_dir)
 
 
 def market_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ KEYS = ["iri_key", "week", "colupc"]
 
 
 def frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prep.prepare_sales_frame(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+    return tables.prepared_frame(spark, tables_dir)
 
 
 def _dummies(f: DataFrame, cats) -> DataFrame:

@@ -59,7 +59,7 @@ def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = prep.prepare_sales_frame(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+    f = prep.prepare_sales_frame(tables.sales(spark, tables_dir, persist=True), tables.products(spark, tables_dir))
     return P.category_levels(f, CATEGORICAL)
 
 

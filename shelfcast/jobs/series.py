@@ -17,7 +17,9 @@ K3 = ["iri_key", "week", "colupc"]
 
 
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.series_panel(tables.sales(spark, tables_dir))
+    """The series panel, persisted: forecasters read it for contexts,
+    holdout steps and scoring."""
+    return S.series_panel(tables.sales(spark, tables_dir)).persist()
 
 
 def series_panel(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,18 +185,29 @@ PREPARED_COLUMNS = [
 REQUIRED_FOR_MODELS = ["iri_key", "week", "colupc", "units", "price"]
 
 
+def store_first_weeks(sales: DataFrame) -> DataFrame:
+    """Per store, its first week: one small aggregate that gives both the
+    training-store set and the table's first week."""
+    return sales.groupBy("iri_key").agg(F.min("week").alias("first_week"))
+
+
 def prepare_sales_frame(sales: DataFrame, products: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     """The modelling frame: enriched, training stores only, numbered, logged, imputed.
 
     Weeks are numbered from the first week of the whole table, before the
-    store filter.
+    store filter. Both the first week and the training stores come from one
+    per-store aggregate (a row per store), so the sales rows are scanned for
+    them once.
     """
     missing = [c for c in REQUIRED_FOR_MODELS if c not in sales.columns]
     if missing:
         raise MissingColumnError(f"required column missing: {', '.join(missing)}")
-    df = week_index(sales)
+    stores = store_first_weeks(sales)
+    first = stores.agg(F.min("first_week")).scalar()
+    keep = stores.filter(F.col("first_week") < cutoff).select("iri_key")
+    df = sales.withColumn("numweek", (F.col("week") - first + 1).cast("int"))
+    df = df.join(keep, on="iri_key", how="left_semi")
     df = enrich_sales(df, products)
-    df = training_stores(df, cutoff)
     df = log_transforms(df, overwrite=True)
     df = impute_sentinels(df)
     return df.select(*PREPARED_COLUMNS)

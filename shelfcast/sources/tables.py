@@ -33,9 +33,23 @@ def sales_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sales(spark, table_path(tables_dir, SALES))
 
 
-def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current sales table (latest valid version of each key)."""
-    return current_sales(sales_raw(spark, tables_dir))
+def sales(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
+    """The current sales table (latest valid version of each key).
+
+    ``persist=True`` keeps it (memory, spilling to disk) for jobs that read
+    it several times, so the per-key choice runs once; a lost executor's
+    blocks are recomputed from the deliveries.
+    """
+    df = current_sales(sales_raw(spark, tables_dir))
+    return df.persist() if persist else df
+
+
+def prepared_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The persisted modelling frame (see ``operators.prepare``), for jobs
+    that fit models or aggregate it more than once."""
+    from shelfcast.operators.prepare import prepare_sales_frame
+
+    return prepare_sales_frame(sales(spark, tables_dir, persist=True), products(spark, tables_dir)).persist()
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
