@@ -131,7 +131,8 @@ _S = f"({CURRENT_SALES_SQL})"
 _P = f"({PRODUCT_DIMENSION_SQL})"
 
 NORMALIZED_SALES_SQL = """
-SELECT IRI_KEY AS iri_key, WEEK AS week, COLUPC AS colupc, UNITS AS units,
+SELECT IRI_KEY AS iri_key, WEEK AS week, COLUPC AS colupc,
+       CASE WHEN isnan(UNITS) THEN NULL ELSE UNITS END AS units,
        CASE WHEN isnan(PRICE) THEN NULL ELSE PRICE END AS price, F AS f, D AS d, PR AS pr,
        CASE WHEN isnan(VOL_EQ) THEN NULL ELSE VOL_EQ END AS vol_eq, LOAD_TS AS load_ts
 FROM pos_weekly
