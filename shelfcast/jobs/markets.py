@@ -61,6 +61,11 @@ def group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.group_sizes(f)
 
 
+def promo_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, units in promoted weeks relative to regular weeks (training rows)."""
+    return M.promo_lift(prepared(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the market jobs.
 _F = f"({PREPARED_FRAME_SQL})"
 
@@ -111,3 +116,14 @@ SELECT count(*)::BIGINT AS n_products, min(n)::BIGINT AS min_rows, max(n)::BIGIN
        avg(n) AS mean_rows
 FROM (SELECT colupc, count(*) AS n FROM {_F} f WHERE week < 1375 GROUP BY colupc)
 """
+
+PROMO_LIFT_SQL = f"""
+WITH r AS (SELECT *, (coalesce(d, 0) > 0 OR coalesce(pr, 0) = 1 OR coalesce(f, 'NONE') <> 'NONE') AS promo
+           FROM {_F} f WHERE week < 1375),
+s AS (SELECT colupc, iri_key, avg(units) FILTER (WHERE promo) AS p, avg(units) FILTER (WHERE NOT promo) AS n,
+             count(*) FILTER (WHERE promo) AS pw, count(*) FILTER (WHERE NOT promo) AS nw
+      FROM r GROUP BY colupc, iri_key)
+SELECT colupc, count(*)::BIGINT AS stores, sum(pw)::BIGINT AS promoted_weeks, sum(nw)::BIGINT AS regular_weeks,
+       avg(p) AS promoted_units, avg(n) AS regular_units, avg(p) / NULLIF(avg(n), 0) AS lift
+FROM s WHERE p IS NOT NULL AND n IS NOT NULL GROUP BY colupc
+"""

@@ -123,3 +123,34 @@ def group_sizes(df: DataFrame, group: str = "colupc") -> DataFrame:
         F.max("n").alias("max_rows"),
         F.avg("n").alias("mean_rows"),
     )
+
+
+def promo_lift(frame, cutoff: int = CUTOFF):
+    """Per product, mean units in promoted weeks over mean units in weeks
+    without any promotion, on training rows of the same stores.
+
+    A week is promoted when it has a display (``d > 0``), a temporary price
+    reduction (``pr = 1``) or a feature code other than ``NONE``. Units are
+    first averaged per store, so a large store does not dominate a product's
+    lift; the lift is the ratio of the store-weighted means.
+    """
+    promoted = (
+        (F.coalesce(F.col("d"), F.lit(0)) > 0)
+        | (F.coalesce(F.col("pr"), F.lit(0)) == 1)
+        | (F.coalesce(F.col("f"), F.lit("NONE")) != "NONE")
+    )
+    rows = frame.filter(F.col("week") < cutoff).withColumn("_promo", promoted)
+    per_store = rows.groupBy("colupc", "iri_key").agg(
+        F.avg(F.when(F.col("_promo"), F.col("units"))).alias("_p"),
+        F.avg(F.when(~F.col("_promo"), F.col("units"))).alias("_n"),
+        F.count(F.when(F.col("_promo"), 1)).alias("_pw"),
+        F.count(F.when(~F.col("_promo"), 1)).alias("_nw"),
+    ).filter(F.col("_p").isNotNull() & F.col("_n").isNotNull())
+    out = per_store.groupBy("colupc").agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.sum("_pw").alias("promoted_weeks"),
+        F.sum("_nw").alias("regular_weeks"),
+        F.avg("_p").alias("promoted_units"),
+        F.avg("_n").alias("regular_units"),
+    )
+    return out.withColumn("lift", safe_div("promoted_units", "regular_units"))

@@ -37,6 +37,9 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # tables partitioned by series (iri_key, colupc) join on
+        # (iri_key, colupc, week) without a new exchange on either side
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

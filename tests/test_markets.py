@@ -20,6 +20,7 @@ CASES = [
     (J.choice_dataset, J.CHOICE_DATASET_SQL, SK),
     (J.attach_market_potential, J.MARKET_POTENTIAL_ROWS_SQL, SK),
     (J.group_sizes, J.GROUP_SIZES_SQL, None),
+    (J.promo_lift, J.PROMO_LIFT_SQL, ["colupc"]),
 ]
 
 
