@@ -24,6 +24,8 @@ def test_no_python_in_relational_jobs(spark, small_tables_dir, job):
 
 
 def test_filters_reach_the_scan(spark, small_tables_dir, capsys):
+    # a persisted copy of the sales table would answer the query instead of the scan
+    spark.catalog.clearCache()
     JI.price_scenario(spark, small_tables_dir).explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(week,1375)" in line for line in pushed)
