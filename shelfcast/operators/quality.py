@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.sales import SALES_KEY, invalid_reason, latest_version
@@ -68,25 +68,21 @@ def restatement_log(raw: DataFrame) -> DataFrame:
 
     The current version is chosen as ingest chooses it (latest load, then
     largest units, then largest price); the first version is the earliest
-    load with the same tie-breaks.
+    load with the same tie-breaks (a ``max`` with the load time negated).
+    Only aggregations are used, and they combine map-side, so a key with
+    very many versions never gathers them in one task.
     """
     distinct = raw.distinct()
-    key = Window.partitionBy(*SALES_KEY)
-    tie = [F.col("units").desc_nulls_last(), F.col("price").desc_nulls_last(),
-           F.col("f").desc_nulls_last(), F.col("d").desc_nulls_last(), F.col("pr").desc_nulls_last(),
-           F.col("vol_eq").desc_nulls_last()]
-    ranked = distinct.withColumns(
-        {
-            "_n": F.count(F.lit(1)).over(key),
-            "_first": F.row_number().over(key.orderBy(F.col("load_ts").asc(), *tie)),
-            "_cur": F.row_number().over(key.orderBy(F.col("load_ts").desc(), *tie)),
-        }
-    ).filter(F.col("_n") >= 2)
-    return ranked.groupBy(*SALES_KEY).agg(
-        F.first("_n").alias("versions"),
+    rest = ["units", "price", "f", "d", "pr", "vol_eq"]
+    first = F.max(F.struct((-F.unix_micros("load_ts")).alias("t"), *rest))
+    current = F.max(F.struct("load_ts", *rest))
+    out = distinct.groupBy(*SALES_KEY).agg(
+        F.count(F.lit(1)).alias("versions"),
         F.min("load_ts").alias("first_load_ts"),
         F.max("load_ts").alias("current_load_ts"),
-        F.max(F.when(F.col("_first") == 1, F.col("units"))).alias("first_units"),
-        F.max(F.when(F.col("_cur") == 1, F.col("units"))).alias("current_units"),
-    ).select("iri_key", "week", "colupc", F.col("versions").cast("bigint"), "first_load_ts",
-             "current_load_ts", "first_units", "current_units")
+        first["units"].alias("first_units"),
+        current["units"].alias("current_units"),
+    )
+    return out.filter(F.col("versions") >= 2).select(
+        "iri_key", "week", "colupc", "versions", "first_load_ts", "current_load_ts", "first_units", "current_units"
+    )

@@ -58,11 +58,9 @@ class ForecastIngest:
 def current_forecasts_split(raw: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON) -> ForecastIngest:
     """Latest submission per key; out-of-holdout rows go to quarantine.
 
-    Partitioned by series ``(iri_key, colupc)`` so that the join with the
-    current sales table (partitioned the same way) needs no new exchange
-    on the forecast side.
+    One ``max`` aggregation by key; resubmissions and exact repeats collapse
+    in the partial step before the exchange.
     """
-    raw = raw.repartition("iri_key", "colupc")
     cur = latest_version(raw, FORECAST_KEY, FORECAST_ORDER).select(*FORECAST_COLUMNS)
     ok = in_holdout("week", cutoff, horizon)
     quarantine = cur.filter(~ok).withColumn("reason", F.lit("week_outside_holdout"))

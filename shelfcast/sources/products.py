@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,8 +71,19 @@ class ProductDimension:
         self.duplicates.write.mode(mode).parquet(f"{out_dir}/duplicates")
 
 
+def _nulls_last(c: str):
+    """Sort key of one column: non-NULL values first, in their natural order."""
+    return F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
+
+
 def product_dimension_split(sheet: DataFrame) -> ProductDimension:
-    """Rename, trim the key and keep one row per product code."""
+    """Rename, trim the key and keep one row per product code.
+
+    The kept row is a ``min`` over a (NULL-last) struct of the attributes, an
+    aggregation that combines map-side, so a code repeated any number of
+    times never gathers its rows in one task. The duplicate report lists
+    every other row with how many identical copies it had.
+    """
     present = {c.upper(): c for c in sheet.columns}
     cols = [
         (F.trim(F.col(present[raw])) if new == "colupc" else F.col(present[raw])).alias(new)
@@ -80,12 +91,14 @@ def product_dimension_split(sheet: DataFrame) -> ProductDimension:
         if raw in present
     ]
     renamed = sheet.select(*cols)
-    order = [F.col(c).asc_nulls_last() for c in renamed.columns if c != "colupc"]
-    ranked = renamed.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("colupc").orderBy(*order))
-    )
-    products = ranked.filter(F.col("_rank") == 1).drop("_rank")
-    duplicates = ranked.filter(F.col("_rank") > 1).withColumnRenamed("_rank", "version")
+    attrs = [c for c in renamed.columns if c != "colupc"]
+    best = renamed.groupBy("colupc").agg(F.min(F.struct(*[_nulls_last(c) for c in attrs])).alias("_k"))
+    products = best.select("colupc", *[F.col(f"_k.{c}.v").alias(c) for c in attrs])
+    copies = renamed.groupBy(*renamed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    keyed = copies.join(products.select("colupc", F.struct(*attrs).alias("_w")), on="colupc")
+    is_winner = F.col("_w").eqNullSafe(F.struct(*attrs))
+    duplicates = keyed.withColumn("copies", F.when(is_winner, F.col("copies") - 1).otherwise(F.col("copies")))
+    duplicates = duplicates.filter(F.col("copies") > 0).drop("_w")
     return ProductDimension(products, duplicates)
 
 

@@ -152,12 +152,12 @@ class IngestResult:
 def current_sales_split(raw: DataFrame) -> IngestResult:
     """Current version of each sales key, and the quarantined invalid ones.
 
-    The raw rows are hash-partitioned by series ``(iri_key, colupc)`` first:
-    the per-key choice then needs no further exchange, and the same
-    partitioning serves every later per-series window, so ingest and the
-    series features share one shuffle.
+    The choice is one ``max`` aggregation by key. Its partial step runs
+    before the exchange, so repeated deliveries of a key collapse inside
+    each task: even a key delivered millions of times sends one row per
+    task to the shuffle. Later per-series windows add their own exchange
+    over the deduplicated rows.
     """
-    raw = raw.repartition("iri_key", "colupc")
     cur = latest_version(raw, SALES_KEY, ["load_ts", "units", "price"]).select(*SALES_COLUMNS)
     cur = cur.withColumn("_reason", invalid_reason())
     current = cur.filter(F.col("_reason").isNull()).drop("_reason")

@@ -105,3 +105,31 @@ def test_week_index_uses_minimum_before_store_filter(spark, tables_dir):
     s = J.ingest_pos_weekly(spark, tables_dir)
     w0 = s.agg(F.min("week")).first()[0]
     assert f.filter(F.col("numweek") != F.col("week") - w0 + 1).count() == 0
+
+
+def test_product_dimension_keeps_smallest_row_and_reports_the_rest(spark):
+    from shelfcast.sources.products import PRODUCT_RAW_SCHEMA, product_dimension_split
+
+    def row(upc, vol, brand, cut):
+        return (upc, None, None, None, brand, None, vol, None, None, None, None, None, None, cut)
+
+    rows = [row("1 ", 2.0, "B", None), row("1", 2.0, "A", "WAVY"), row("1", 2.0, "A", "WAVY"),
+            row("1", None, "A", "FLAT"), row("2", 1.0, None, None)]
+    res = product_dimension_split(spark.createDataFrame(rows, PRODUCT_RAW_SCHEMA))
+    got = {r.colupc: (r.vol_eq, r.brand, r.typeofcut) for r in res.products.collect()}
+    assert got == {"1": (2.0, "A", "WAVY"), "2": (1.0, None, None)}
+    dup = sorted((r.brand, r.typeofcut, r.copies) for r in res.duplicates.collect())
+    assert dup == [("A", "FLAT", 1), ("A", "WAVY", 1), ("B", None, 1)]
+
+
+def test_key_delivered_many_times_collapses(spark):
+    from datetime import datetime, timedelta
+
+    from shelfcast.sources.sales import SALES_SCHEMA, current_sales
+
+    # made-up deliveries: one key repeated 5,000 times with growing load times
+    t0 = datetime(2020, 1, 1)
+    rows = [(7, 1400, "x", float(i % 13), 1.5, "NONE", 0, 0, None, t0 + timedelta(minutes=i)) for i in range(5000)]
+    rows += [(8, 1400, "y", 1.0, 2.0, "A", 1, 1, 0.5, t0)]
+    cur = {(r.iri_key, r.colupc): r.units for r in current_sales(spark.createDataFrame(rows, SALES_SCHEMA)).collect()}
+    assert cur == {(7, "x"): float(4999 % 13), (8, "y"): 1.0}
