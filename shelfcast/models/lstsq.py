@@ -8,8 +8,9 @@ pairs (a row has a handful of nonzeros, so this is a fixed number per row,
 not pairs across rows), and the grouped sum combines map-side, so what is
 shuffled is at most one partial cross-product table per task.
 
-Only that table (``p x p`` for ``p`` features, checked against
-``max_features``) reaches the driver, where the centred system is solved:
+Only that table (at most ``p (p + 1) / 2`` entries for ``p`` features,
+checked against ``max_features`` so it stays a few hundred megabytes)
+reaches the driver, where the centred system is solved:
 
 * least squares: the minimum-norm solution (pseudo-inverse of the centred
   ``X'X``), so exactly collinear designs such as all product indicators
@@ -30,7 +31,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 20_000
+MAX_FEATURES = 5_000
 # Eigenvalues of the centred cross-product matrix below this fraction of the
 # largest are treated as zero (exact collinearity or unseen features).
 RANK_TOLERANCE = 1e-10

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_LEVELS = 50_000
+MAX_LEVELS = 20_000
 
 
 @dataclass(frozen=True)
