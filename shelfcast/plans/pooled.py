@@ -236,3 +236,18 @@ def standard_dataset(frame: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     return temporal_split(frame, cutoff).select(
         *KEYS, "split", F.col("logunits").alias("label"), "logprice", "price", "units"
     )
+
+
+def write_standard_dataset(frame: DataFrame, out_dir: str, spec: E.DesignSpec = E.DESIGN_PRODUCT_EFFECTS,
+                           cutoff: int = CUTOFF, mode: str = "overwrite") -> None:
+    """Write the modelling dataset and its design matrix (long form) side by side.
+
+    ``dataset`` holds keys, label, prices, units and split; ``design`` holds
+    ``(keys, feature, value)`` for every nonzero entry, both partitioned by
+    split so a fit reads only the training files.
+    """
+    vocab = E.build_vocabulary(frame, spec)
+    standard_dataset(frame, cutoff).write.mode(mode).partitionBy("split").parquet(f"{out_dir}/dataset")
+    enc = temporal_split(E.encode(frame, vocab), cutoff)
+    design = E.long_form(enc.select(*KEYS, "x"), vocab).join(enc.select(*KEYS, "split"), on=KEYS)
+    design.write.mode(mode).partitionBy("split").parquet(f"{out_dir}/design")

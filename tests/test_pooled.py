@@ -121,3 +121,26 @@ def test_trees_beat_the_mean_on_planted_data(spark):
     mse = ((pred.label - pred.prediction) ** 2).mean()
     base = ((pred.label - pred.label.mean()) ** 2).mean()
     assert mse < 0.5 * base
+
+
+def test_compare_pooled_models_ranks_by_wmape(spark, small_tables_dir):
+    from shelfcast.plans import compare_pooled as CP
+    from shelfcast.sources import tables
+
+    board = CP.compare_pooled_models(tables.sales(spark, small_tables_dir), tables.products(spark, small_tables_dir),
+                                     models=("ols_attributes", "ols_product_effects", "logit_model", "mixed_effects"))
+    rows = sorted(board.collect(), key=lambda r: r.rank)
+    assert [r.rank for r in rows] == [1, 2, 3, 4]
+    w = [r.wmape for r in rows if r.wmape is not None]
+    assert w == sorted(w)
+
+
+def test_standard_dataset_and_design_round_trip(spark, frame):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="shelfcast-std-")
+    PL.write_standard_dataset(frame, out)
+    ds = spark.read.parquet(f"{out}/dataset")
+    design = spark.read.parquet(f"{out}/design")
+    assert ds.count() == frame.count()
+    assert design.select(*KEYS).distinct().count() == frame.count()
