@@ -205,3 +205,19 @@ def violations_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_pooled_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CP.compare_pooled_models(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def absorbed_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and promotion slopes of the product-effects model on training rows,
+    with store, week and product effects absorbed (no indicator columns)."""
+    from shelfcast.models import absorb
+
+    f = frame(spark, tables_dir).filter(F.col("week") < prep.CUTOFF)
+    vocab = E.build_vocabulary(f, E.DesignSpec([], list(E.PROMO_DUMMIES)))
+    promo = {}
+    for cat in E.PROMO_DUMMIES:
+        for level in vocab.kept.get(cat.column, []):
+            promo[cat.name(level)] = (F.col(cat.column) == F.lit(level)).cast("double")
+    rows = f.withColumns({k: F.coalesce(v, F.lit(0.0)) for k, v in promo.items()})
+    fit = absorb.absorb_fit(rows, "logunits", ["logprice", *promo], ["iri_key", "numweek", "colupc"])
+    return absorb.fit_frame(fit, spark)

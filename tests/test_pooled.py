@@ -144,3 +144,13 @@ def test_standard_dataset_and_design_round_trip(spark, frame):
     design = spark.read.parquet(f"{out}/design")
     assert ds.count() == frame.count()
     assert design.select(*KEYS).distinct().count() == frame.count()
+
+
+def test_absorbed_slopes_equal_dummy_coded_least_squares(spark, small_tables_dir):
+    from shelfcast.jobs import pooled as JP
+
+    got = {r.feature: r for r in JP.absorbed_price_elasticity(spark, small_tables_dir).collect()}
+    m = PL.ols_product_effects().fit(JP.frame(spark, small_tables_dir))
+    assert all(r.converged for r in got.values())
+    for name, r in got.items():
+        assert r.coefficient == pytest.approx(m.coefficient(name), abs=1e-7)
