@@ -11,7 +11,6 @@ from shelfcast.sources.forecasts import ingest_forecasts as _ingest_forecasts
 from shelfcast.sources.products import ingest_product_attrs as _ingest_products
 from shelfcast.sources.sales import SALES_COLUMNS, ingest_pos_weekly as _ingest_sales
 from shelfcast.sources.sales import normalize_sales as _normalize
-from shelfcast.sources.forecasts import CURRENT_FORECASTS_SQL
 from shelfcast.sources.products import PRODUCT_DIMENSION_SQL
 from shelfcast.sources.sales import CURRENT_SALES_SQL
 

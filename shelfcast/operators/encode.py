@@ -96,10 +96,6 @@ class Vocabulary:
         return df.sparkSession.createDataFrame(rows, schema)
 
 
-def _sort_key(v):
-    return (0, v) if isinstance(v, (int, float)) else (1, v)
-
-
 def build_vocabulary(df: DataFrame, spec: DesignSpec, max_levels: int = MAX_LEVELS) -> Vocabulary:
     """Collect the ordered levels of every categorical in ``spec``.
 

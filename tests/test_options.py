@@ -7,7 +7,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.operators import markets as M
 from shelfcast.sources.sales import read_sales

@@ -7,7 +7,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.jobs import profiling as J
 from shelfcast.operators import profile as P

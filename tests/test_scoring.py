@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics as mx
 from shelfcast.jobs import scoring as J

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.jobs import series as J
 from shelfcast.models import forecasters as fc
