@@ -116,22 +116,30 @@ class TreeDemandModel:
         return pred.drop("features", *[c for c in pred.columns if c.startswith("_local_") or c.startswith("_name_")])
 
 
+# Memory for split statistics per pass: more nodes are split per pass over the
+# data (fewer passes), which changes the schedule, not the trees.
+TREE_MEMORY_MB = 1024
+
+
 def boosted_trees(seed: int = SEED) -> TreeDemandModel:
     """100 trees of depth 6 at rate 0.1; 20 rows per leaf; 64 bins so that a
     10% price cut can cross a split."""
-    est = GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.1, minInstancesPerNode=20, maxBins=64, seed=seed)
+    est = GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.1, minInstancesPerNode=20, maxBins=64, seed=seed,
+                       maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     return TreeDemandModel("boosted_trees", est)
 
 
 def boosted_trees_high_rate(seed: int = SEED) -> TreeDemandModel:
     """The higher-rate preset: rate 0.3, one row per leaf."""
-    est = GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, minInstancesPerNode=1, maxBins=64, seed=seed)
+    est = GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, minInstancesPerNode=1, maxBins=64, seed=seed,
+                       maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     return TreeDemandModel("boosted_trees_high_rate", est)
 
 
 def random_forest(seed: int = SEED) -> TreeDemandModel:
     """100 trees of depth 10, every feature considered at each split."""
-    est = RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all", maxBins=64, seed=seed)
+    est = RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all", maxBins=64, seed=seed,
+                                maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     return TreeDemandModel("random_forest", est)
 
 
