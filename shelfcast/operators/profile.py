@@ -4,11 +4,14 @@ Wide tables are first turned into a long ``(column, value)`` form with
 ``stack``; every statistic is then a ``groupBy(column)`` aggregate, so the
 columns are profiled in parallel and each aggregate combines map-side.
 
-Exact quartiles use ``percentile`` (linear interpolation between order
-statistics, as a spreadsheet or pandas computes them). Its buffer holds one
-count per *distinct* value of a column, not per row; for columns with
-billions of distinct values use ``approx_numeric_profile``, whose sketch
-has a fixed size.
+Exact quartiles interpolate linearly between order statistics, as a
+spreadsheet or pandas computes them. They are found without putting a whole
+column in one task: values are first counted per distinct value, a fixed-size
+sketch splits each column's distinct values into buckets of about equal size,
+running counts are taken within each bucket and offset by the totals of the
+buckets before it. Only the few rows holding the wanted ranks reach the final
+aggregate. ``approx_numeric_profile`` skips the exact pass and reads the
+quartiles off the sketch.
 """
 
 from __future__ import annotations
@@ -86,20 +89,74 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES, buckets: int = 512,
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``column``.
+
+    Takes ``(column, value)`` rows (NULL values are skipped) and returns
+    ``column`` and an array ``q`` with one quantile per entry of ``probs``,
+    equal to ``percentile(value, probs)``. The rank of order statistic ``k``
+    is found from per-value counts: each column's distinct values are cut into
+    ``buckets`` ranges by sketch split points, a window runs the counts within
+    one (column, bucket), and a window over the bucket totals (at most
+    ``buckets`` rows per column) gives each bucket's offset. A value repeated
+    in a third of all rows is one counted row here, so no task holds more
+    than about one bucket of distinct values.
+    """
+    probs = [float(p) for p in probs]
+    counts = long.filter(F.col("value").isNotNull()).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    sketch = counts.groupBy("column").agg(
+        F.percentile_approx("value", cuts, accuracy).alias("splits"),
+        F.sum("cnt").alias("n"),
+    )
+    # one row per column with a fixed-length split array: bounded by the column count
+    keyed = counts.join(F.broadcast(sketch), on="column").withColumn(
+        "bucket", F.size(F.filter("splits", lambda s: s < F.col("value"))))
+    run = Window.partitionBy("column", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.withColumn("end_in_bucket", F.sum("cnt").over(run))
+    totals = keyed.groupBy("column", "bucket").agg(F.sum("cnt").alias("bucket_rows"))
+    before = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("offset", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0))).drop(
+        "bucket_rows")
+    # ranks are 0-based: the value of a row covers ranks [end - cnt, end)
+    ranked = local.join(F.broadcast(offsets), on=["column", "bucket"]).select(
+        "column", "value", "n",
+        (F.col("offset") + F.col("end_in_bucket") - F.col("cnt")).alias("first_rank"),
+        (F.col("offset") + F.col("end_in_bucket")).alias("end_rank"),
+    )
+    h = [(F.col("n") - 1) * F.lit(p) for p in probs]
+    lo = [F.floor(x) for x in h]
+    hi = [F.least(F.floor(x) + 1, F.col("n") - 1) for x in h]
+    wanted = F.array(*lo, *hi)
+    hits = ranked.filter(F.exists(wanted, lambda t: (t >= F.col("first_rank")) & (t < F.col("end_rank"))))
+    picked = hits.groupBy("column", "n").agg(
+        F.collect_list(F.struct("first_rank", "end_rank", "value")).alias("_at"))
+
+    def value_at(rank):
+        return F.filter("_at", lambda r: (r["first_rank"] <= rank) & (rank < r["end_rank"]))[0]["value"]
+
+    qs = [value_at(l) + (x - l) * (value_at(u) - value_at(l)) for x, l, u in zip(h, lo, hi)]
+    with_q = picked.select("column", F.array(*qs).alias("q"))
+    return sketch.select("column").join(with_q, on="column", how="left")
+
+
 def _numeric_stats(df: DataFrame, columns: Sequence[str], approx: bool, accuracy: int) -> DataFrame:
     long = long_form(df, columns, "DOUBLE")
-    if approx:
-        q = F.percentile_approx("value", QUARTILES, accuracy)
-    else:
-        q = F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES]))
-    return long.groupBy("column").agg(
+    aggs = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
-    ).select(
+    ]
+    if approx:
+        stats = long.groupBy("column").agg(*aggs, F.percentile_approx("value", QUARTILES, accuracy).alias("_q"))
+    else:
+        stats = long.groupBy("column").agg(*aggs).join(
+            exact_quantiles(long, QUARTILES).withColumnRenamed("q", "_q"), on="column", how="left")
+    return stats.select(
         "column", "count", "mean", "std", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max",
     )

@@ -7,6 +7,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.jobs import profiling as J
 from shelfcast.operators import profile as P
@@ -38,6 +39,31 @@ def test_hand_sized_profile(spark):
     assert (n.q25, n.median, n.q75) == (pytest.approx(1.75), pytest.approx(3.0), pytest.approx(5.5))
 
 
+def test_exact_quantiles_match_numpy_across_buckets(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    skewed = np.concatenate([np.full(400, 3.0), rng.integers(0, 60, 300).astype(float), rng.normal(size=50)])
+    cols = {
+        "skewed": [float(v) for v in skewed] + [None, float("nan")],
+        "single": [5.0] + [None] * 10,
+        "ties": [1.0, 1.0, 2.0, 2.0, -0.0, 0.0, None],
+        "nulls": [None, None],
+    }
+    rows = [(name, v) for name, vals in cols.items() for v in vals]
+    long = spark.createDataFrame(rows, "column string, value double").withColumn(
+        "value", F.expr("CASE WHEN isnan(value) THEN NULL ELSE value END"))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {r.column: r.q for r in P.exact_quantiles(long, probs, buckets=8, accuracy=100).collect()}
+    for name, vals in cols.items():
+        clean = np.array([v for v in vals if v is not None and not np.isnan(v)])
+        if clean.size == 0:
+            assert name not in got or got[name] is None
+            continue
+        want = np.quantile(clean, probs, method="linear")
+        assert got[name] == pytest.approx(list(want), abs=1e-12), name
+
+
 def test_approx_quartiles_within_one_percent_rank(spark, tables_dir):
     approx = {r.column: r for r in J.approx_numeric_profile(spark, tables_dir).collect()}
     raw = spark.read.parquet(os.path.join(tables_dir, "pos_weekly.parquet")).toPandas()
