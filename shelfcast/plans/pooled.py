@@ -108,7 +108,11 @@ class TreeDemandModel:
         train = self._features(frame.filter(is_train(self.cutoff))).withColumnRenamed(self.label, "_label")
         est = self.estimator.copy()
         est.setFeaturesCol("features").setLabelCol("_label").setPredictionCol("_prediction")
-        self.model = est.fit(train.select("features", "_label"))
+        # Every tree level is one pass over the cached training rows; with no
+        # more partitions than cores a pass is one wave of tasks. coalesce
+        # never raises the count and moves no data.
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        self.model = est.fit(train.select("features", "_label").coalesce(cores))
         return self
 
     def predict(self, frame: DataFrame, out: str = "prediction") -> DataFrame:
@@ -119,20 +123,22 @@ class TreeDemandModel:
 # Memory for split statistics per pass: more nodes are split per pass over the
 # data (fewer passes), which changes the schedule, not the trees.
 TREE_MEMORY_MB = 1024
+# Node-id caching keeps and checkpoints one more RDD per level; it pays off for
+# deep trees only, so the depth-6 boosters build without it.
 
 
 def boosted_trees(seed: int = SEED) -> TreeDemandModel:
     """100 trees of depth 6 at rate 0.1; 20 rows per leaf; 64 bins so that a
     10% price cut can cross a split."""
     est = GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.1, minInstancesPerNode=20, maxBins=64, seed=seed,
-                       maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
+                       maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=False)
     return TreeDemandModel("boosted_trees", est)
 
 
 def boosted_trees_high_rate(seed: int = SEED) -> TreeDemandModel:
     """The higher-rate preset: rate 0.3, one row per leaf."""
     est = GBTRegressor(maxIter=100, maxDepth=6, stepSize=0.3, minInstancesPerNode=1, maxBins=64, seed=seed,
-                       maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
+                       maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=False)
     return TreeDemandModel("boosted_trees_high_rate", est)
 
 
