@@ -12,14 +12,18 @@ associative, so:
 * a batch that is replayed after a failure (Structured Streaming
   guarantees at-least-once delivery to ``foreachBatch``) changes nothing.
 
-Each batch only rewrites the week partitions it touches. The merged
-partitions are first written to a staging folder named by the batch id
+The state is partitioned by week and by a hash bucket of the rest of the
+key, so a batch rewrites only the (week, bucket) slices it touches: a late
+restatement of a few keys rewrites a few small files, not a whole week. The
+merged slices are first written to a staging folder named by the batch id
 and only then swapped in with a dynamic partition overwrite; if a run stops
 in between, the restarted query replays the batch and reuses the complete
-stage instead of re-reading a half-replaced partition. Stages are kept (a
-retention job may drop those older than the stream's last committed batch). The stream's own
-checkpoint records the files already consumed, so a restart neither loses
-nor re-reads input.
+stage instead of re-reading a half-replaced partition. A batch's stage is
+dropped once a later batch of the same run starts, because the stream
+commits a batch before it starts the next, so a committed batch is never
+replayed. Stages left by an earlier run (one that stopped) are kept. The
+stream's own checkpoint records the files already consumed, so a restart
+neither loses nor re-reads input.
 
 The state keeps the winning row even when it is invalid: an invalid latest
 version removes its key from the current view (and goes to quarantine),
@@ -37,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark import StorageLevel
 
 from shelfcast.sources.forecasts import FORECAST_COLUMNS, FORECAST_KEY, FORECAST_ORDER, FORECAST_SCHEMA, in_holdout
 from shelfcast.sources.sales import SALES_COLUMNS, SALES_KEY, SALES_SCHEMA, invalid_reason, latest_version
@@ -78,17 +83,72 @@ def _readable(spark: SparkSession, folder: str, schema: T.StructType | None = No
 
 
 DONE_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
+# Rows per (week, bucket) slice aimed for when a new table picks its bucket
+# count from its first batch (a few hundred megabytes of these narrow rows).
+SLICE_ROWS = 4_000_000
+LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the session's Hadoop file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 class Upsert:
     """Merge micro-batches into ``table_dir``/state; see the module notes."""
 
-    def __init__(self, spec: UpsertSpec, table_dir: str):
+    def __init__(self, spec: UpsertSpec, table_dir: str, buckets: int | None = None,
+                 slice_rows: int = SLICE_ROWS):
         self.spec = spec
         self.table_dir = table_dir
+        # None: read the table's layout, or size a new table from its first batch
+        self.buckets = buckets
+        self.slice_rows = slice_rows
+        self.layout = os.path.join(table_dir, "layout")
         self.state = os.path.join(table_dir, "state")
         self.staging = os.path.join(table_dir, "staging")
         self.rejected = os.path.join(table_dir, "rejected")
+        self.stored = T.StructType(spec.schema.fields + [T.StructField("bucket", T.IntegerType())])
+        self._layout_fixed = False
+        # stages written by this object, so that only those are ever removed
+        self._staged: list[int] = []
+
+    def _slices(self, spark: SparkSession, batch: DataFrame) -> list[tuple[int, int]]:
+        """The (week, bucket) slices of ``batch``, fixing the table's bucket count first.
+
+        The count is stored with the table and chosen once: a new table takes
+        enough buckets that its first batch's largest week splits into slices
+        of about ``slice_rows`` rows. Either list is bounded by weeks x buckets.
+        """
+        if not self._layout_fixed:
+            if _readable(spark, self.layout, LAYOUT_SCHEMA):
+                self.buckets = spark.read.schema(LAYOUT_SCHEMA).parquet(self.layout).first()["buckets"]
+            else:
+                per_week = None
+                if self.buckets is None:
+                    per_week = batch.groupBy("week").count().collect()
+                    busiest = max((r["count"] for r in per_week), default=0)
+                    self.buckets = max(1, -(-busiest // self.slice_rows))
+                (spark.createDataFrame([(int(self.buckets),)], LAYOUT_SCHEMA)
+                 .write.mode("overwrite").parquet(self.layout))
+                self._layout_fixed = True
+                if per_week is not None and self.buckets == 1:
+                    return [(r["week"], 0) for r in per_week]
+            self._layout_fixed = True
+        return [(r["week"], r["bucket"]) for r in batch.select("week", self.bucket().alias("bucket")).distinct().collect()]
+
+    def bucket(self) -> F.Column:
+        """Hash bucket of the key without its week."""
+        rest = [F.col(k) for k in self.spec.key if k != "week"]
+        return F.pmod(F.xxhash64(*rest), F.lit(self.buckets)).cast("int")
+
+    def _drop_committed_stages(self, spark: SparkSession, batch_id: int) -> None:
+        for b in [b for b in self._staged if b < batch_id]:
+            for path in (os.path.join(self.staging, f"batch={b}"), os.path.join(self.staging, f"done-{b}")):
+                _remove(spark, path)
+            self._staged.remove(b)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -97,23 +157,44 @@ class Upsert:
         if spec.reject is not None:
             batch, rejected = spec.reject(batch)
             rejected.write.mode("overwrite").parquet(os.path.join(self.rejected, f"batch={batch_id}"))
+        self._drop_committed_stages(spark, batch_id)
         stage = os.path.join(self.staging, f"batch={batch_id}")
         done = os.path.join(self.staging, f"done-{batch_id}")
         if not _readable(spark, done, DONE_SCHEMA):
-            weeks = [r["week"] for r in batch.select("week").distinct().collect()]
-            if not weeks:
-                return
-            merged = batch
-            if _readable(spark, self.state, spec.schema):
-                old = spark.read.schema(spec.schema).parquet(self.state).filter(F.col("week").isin(weeks))
-                merged = old.select(*spec.columns).unionByName(batch)
-            merged = latest_version(merged, spec.key, spec.order).select(*spec.columns)
-            merged.sortWithinPartitions("week").write.mode("overwrite").partitionBy("week").parquet(stage)
-            # a committed marker: the stage above is complete and may be reused on replay
-            spark.createDataFrame([(batch_id,)], DONE_SCHEMA).write.mode("overwrite").parquet(done)
-        staged = spark.read.schema(spec.schema).parquet(stage).select(*spec.columns)
+            # several actions read the batch: read its files once
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                self._stage(spark, batch, stage, done, batch_id)
+            finally:
+                batch.unpersist()
+        self._staged.append(batch_id)
+        if not _readable(spark, stage, self.stored):
+            return
+        staged = spark.read.schema(self.stored).parquet(stage).select(*spec.columns, "bucket")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week").parquet(self.state))
+         .partitionBy("week", "bucket").parquet(self.state))
+
+    def _stage(self, spark: SparkSession, batch: DataFrame, stage: str, done: str, batch_id: int) -> None:
+        """Write the merged slices the batch touches, then the marker that they are complete."""
+        spec = self.spec
+        slices = self._slices(spark, batch)
+        if not slices:
+            return
+        batch = batch.withColumn("bucket", self.bucket())
+        merged = batch
+        if _readable(spark, self.state, self.stored):
+            touched = spark.createDataFrame(slices, "week int, bucket int")
+            old = (spark.read.schema(self.stored).parquet(self.state)
+                   .filter(F.col("week").isin(sorted({w for w, _ in slices}))
+                           & F.col("bucket").isin(sorted({b for _, b in slices})))
+                   .join(F.broadcast(touched), on=["week", "bucket"], how="left_semi"))
+            merged = old.select(*spec.columns, "bucket").unionByName(batch)
+        merged = latest_version(merged, spec.key, spec.order).select(*spec.columns, "bucket")
+        # one task per slice, so each slice is one file however many tasks merged it
+        (merged.repartition("week", "bucket").sortWithinPartitions("week", "bucket").write.mode("overwrite")
+         .partitionBy("week", "bucket").parquet(stage))
+        # a committed marker: the stage above is complete and may be reused on replay
+        spark.createDataFrame([(batch_id,)], DONE_SCHEMA).write.mode("overwrite").parquet(done)
 
     def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Start the merge; ``trigger`` defaults to processing all available input then stopping."""
@@ -123,7 +204,7 @@ class Upsert:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The stored winners (valid or not)."""
-        return spark.read.schema(self.spec.schema).parquet(self.state).select(*self.spec.columns)
+        return spark.read.schema(self.stored).parquet(self.state).select(*self.spec.columns)
 
     def current(self, spark: SparkSession) -> DataFrame:
         t = self.table(spark)
@@ -134,7 +215,7 @@ class Upsert:
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Hidden winners with their reason, plus rows rejected before merging."""
         parts = []
-        if self.spec.hidden_reason is not None and _readable(spark, self.state, self.spec.schema):
+        if self.spec.hidden_reason is not None and _readable(spark, self.state, self.stored):
             t = self.table(spark)
             parts.append(t.withColumn("reason", self.spec.hidden_reason()).filter(F.col("reason").isNotNull()))
         if _readable(spark, self.rejected):

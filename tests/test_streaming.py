@@ -67,3 +67,58 @@ def test_forecast_stream_job_equals_batch_ingest(spark, small_tables_dir):
 def test_sales_stream_job_equals_batch_ingest(spark, small_tables_dir):
     got = J.upsert_pos_deliveries(spark, small_tables_dir)
     assert _same(got, I.ingest_pos_weekly(spark, small_tables_dir))
+
+
+def _slice_files(state: str) -> dict[str, float]:
+    out = {}
+    for root, _, names in os.walk(state):
+        for n in names:
+            if n.endswith(".parquet"):
+                out[os.path.relpath(os.path.join(root, n), state)] = os.path.getmtime(os.path.join(root, n))
+    return out
+
+
+def test_restatement_rewrites_only_its_slice_and_drops_committed_stages(spark):
+    work = tempfile.mkdtemp(prefix="shelfcast-slice-")
+    up = U.Upsert(U.SALES_UPSERT, os.path.join(work, "table"), buckets=4)
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in U.SALES_SCHEMA.fields)
+    base = [dict(iri_key=s, week=1120 + w, colupc=f"{p:05d}", units=float(s + w + p), price=2.0,
+                 load_ts=None, f="NONE", d=0, pr=0, vol_eq=1.0)
+            for s in range(1, 4) for w in range(3) for p in range(8)]
+
+    def frame(rows, ts):
+        for r in rows:
+            r["load_ts"] = ts
+        names = [f.name for f in U.SALES_SCHEMA.fields]
+        df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], cols)
+        return df.select(*SALES_COLUMNS)
+
+    import datetime as dt
+
+    up.merge_batch(frame([dict(r) for r in base], dt.datetime(2001, 1, 1)), 0)
+    before = _slice_files(up.state)
+    # one key restated later: only its (week, bucket) slice may change
+    late = dict(base[5])
+    late["units"] = 999.0
+    up.merge_batch(frame([late], dt.datetime(2001, 2, 1)), 1)
+    after = _slice_files(up.state)
+    changed = {os.path.dirname(k) for k in set(before) ^ set(after)}
+    changed |= {os.path.dirname(k) for k in set(before) & set(after) if before[k] != after[k]}
+    assert len(changed) == 1 and changed.pop().startswith(f"week={late['week']}/bucket=")
+    got = {(r.iri_key, r.week, r.colupc): r.units for r in up.table(spark).collect()}
+    assert len(got) == len(base) and got[(late["iri_key"], late["week"], late["colupc"])] == 999.0
+    # batch 0 is committed once batch 1 runs: its stage is gone, batch 1's is kept
+    assert sorted(os.listdir(up.staging)) == ["batch=1", "done-1"]
+    # the layout is stored with the table and wins over a later constructor value
+    again = U.Upsert(U.SALES_UPSERT, os.path.join(work, "table"), buckets=16)
+    again.merge_batch(frame([dict(base[0])], dt.datetime(2001, 3, 1)), 2)
+    assert again.buckets == 4 and again.table(spark).count() == len(base)
+
+
+def test_new_table_sizes_buckets_from_its_first_batch(spark):
+    work = tempfile.mkdtemp(prefix="shelfcast-layout-")
+    up = U.Upsert(U.SALES_UPSERT, os.path.join(work, "table"), slice_rows=10)
+    rows = [(s, 1120, f"{p:05d}", 1.0, 2.0, "NONE", 0, 0, 1.0, None) for s in range(5) for p in range(9)]
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in U.SALES_SCHEMA.fields)
+    up.merge_batch(spark.createDataFrame(rows, cols).select(*SALES_COLUMNS), 0)
+    assert up.buckets == 5 and up.table(spark).count() == 45
