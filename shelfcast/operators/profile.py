@@ -16,9 +16,10 @@ quartiles off the sketch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +90,20 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def _splits_below(splits: Column, value: Column, n: int) -> Column:
+    """How many of the ``n`` sorted ``splits`` are below ``value``, in about 2 sqrt(n) comparisons.
+
+    Every ``block``-th split is compared first; that count ``c`` says that all
+    splits before position ``c * block`` are below the value and the one at
+    ``(c + 1) * block - 1`` is not, so only the block between is compared.
+    """
+    block = max(1, math.isqrt(n))
+    coarse = F.array(*[F.element_at(splits, i + 1) for i in range(block - 1, n, block)])
+    c = F.size(F.filter(coarse, lambda s: s < value))
+    inside = F.slice(splits, c * block + 1, max(1, block - 1))
+    return c * block + F.size(F.filter(inside, lambda s: s < value))
+
+
 def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES, buckets: int = 512,
                     accuracy: int = 10_000) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``column``.
@@ -113,7 +128,7 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = QUARTILES, buckets
     )
     # one row per column with a fixed-length split array: bounded by the column count
     keyed = counts.join(F.broadcast(sketch), on="column").withColumn(
-        "bucket", F.size(F.filter("splits", lambda s: s < F.col("value"))))
+        "bucket", _splits_below(F.col("splits"), F.col("value"), buckets - 1))
     run = Window.partitionBy("column", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.withColumn("end_in_bucket", F.sum("cnt").over(run))
     totals = keyed.groupBy("column", "bucket").agg(F.sum("cnt").alias("bucket_rows"))

@@ -95,3 +95,14 @@ def test_profile_dataset_csv_round_trip(spark, tables_dir):
     P.write_profile_csv(prof, out)
     back = duckdb.sql(f"SELECT * FROM read_csv_auto('{out}/*.csv')").fetchall()
     assert len(back) == len(rows)
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 16, 17, 63, 511])
+def test_two_level_split_count_equals_linear_count(spark, n):
+    import random
+
+    splits = sorted(random.Random(n).choices(range(40), k=n))
+    df = spark.createDataFrame([(float(v),) for v in range(-2, 43)], "v double").withColumn(
+        "sp", F.array(*[F.lit(float(x)) for x in splits]))
+    got = {r.v: r.b for r in df.select("v", P._splits_below(F.col("sp"), F.col("v"), n).alias("b")).collect()}
+    assert got == {float(v): sum(1 for x in splits if x < v) for v in range(-2, 43)}
