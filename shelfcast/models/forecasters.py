@@ -252,9 +252,14 @@ def series_regression_raw(panel: DataFrame, factory: Callable = Ridge, min_train
 
 
 def series_regression(panel: DataFrame, factory: Callable = Ridge, min_train: int = 53,
-                      method: str | None = None) -> DataFrame:
-    """Forecast table of the per-series regressor, floored at 0."""
+                      method: str | None = None, raw: DataFrame | None = None) -> DataFrame:
+    """Forecast table of the per-series regressor, floored at 0.
+
+    ``raw`` takes predictions already made by ``series_regression_raw``.
+    """
     name = method or getattr(factory, "name", None) or factory().name
-    raw = series_regression_raw(panel, factory, min_train).filter(F.col("status") == "ok")
+    if raw is None:
+        raw = series_regression_raw(panel, factory, min_train)
+    raw = raw.filter(F.col("status") == "ok")
     pred = F.when(F.col("raw_prediction") < 0, F.lit(0.0)).otherwise(F.col("raw_prediction"))
     return raw.select("iri_key", "week", "colupc", F.lit(name).alias("method"), pred.alias("predicted_units"))

@@ -45,17 +45,19 @@ def backtest_forecast(forecast: DataFrame, panel: DataFrame, model: str,
 
 
 def violations_series(panel: DataFrame, factory: Callable = fc.Ridge, seed: int = sc.SEED,
-                      price_multiplier: float = 0.9, strict: bool = False) -> DataFrame:
+                      price_multiplier: float = 0.9, strict: bool = False,
+                      raw: DataFrame | None = None) -> DataFrame:
     """Price-cut check for the per-series regressor.
 
     One product is drawn per holdout store-week market; the draw comes
     first, so a drawn product without enough history is skipped, not
     redrawn. Only that week's price is cut; the unfloored predictions with
-    and without the cut are compared.
+    and without the cut are compared. ``raw`` takes predictions already
+    made by ``series_regression_raw`` at the same price multiplier.
     """
-    raw = fc.series_regression_raw(panel, factory, price_multiplier=price_multiplier).filter(
-        F.col("status") == "ok"
-    )
+    if raw is None:
+        raw = fc.series_regression_raw(panel, factory, price_multiplier=price_multiplier)
+    raw = raw.filter(F.col("status") == "ok")
     drawn = sc.sample_per_market(
         panel.filter(F.col("split") == "test").select("iri_key", "week", "colupc"), seed=seed
     )
@@ -100,8 +102,11 @@ def compare_forecasters(
                       .withColumn("protocol", F.lit("blind")))
     if regressor is not None:
         name = getattr(regressor, "name", "series_regression")
-        v = violations_series(panel, regressor)
-        boards.append(backtest_forecast(fc.series_regression(panel, regressor), panel, name, v, extra)
+        # the per-series fits feed both the forecasts and the price-cut check:
+        # fit each series once and keep the predictions in the checkpoint folder
+        raw = fc.series_regression_raw(panel, regressor).checkpoint(eager=True)
+        v = violations_series(panel, regressor, raw=raw)
+        boards.append(backtest_forecast(fc.series_regression(panel, regressor, raw=raw), panel, name, v, extra)
                       .withColumn("protocol", F.lit("one_step")))
     scored = boards[0]
     for b in boards[1:]:
