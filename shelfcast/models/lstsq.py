@@ -69,26 +69,26 @@ def moments(rows: DataFrame, p: int, x: str = "x", y: str = "label", max_feature
     )
     entries = rows.select(F.explode(F.concat(pair, lin, sums, scal)).alias("e"))
     table = entries.groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j")).agg(F.sum("e.v").alias("v"))
+    # up to p (p + 1) / 2 entries: fetched as Arrow columns, placed by index
+    t = table.toPandas()
+    i, j = t["i"].to_numpy(dtype=np.int64), t["j"].to_numpy(dtype=np.int64)
+    v = t["v"].to_numpy(dtype=np.float64)
     xtx = np.zeros((p, p))
     xty = np.zeros(p)
     sx = np.zeros(p)
-    n = sy = syy = 0.0
-    for r in table.collect():
-        i, j, v = r["i"], r["j"], r["v"]
-        if i >= 0 and j >= 0:
-            xtx[i, j] = v
-            xtx[j, i] = v
-        elif i >= 0 and j == -1:
-            xty[i] = v
-        elif i >= 0 and j == -2:
-            sx[i] = v
-        elif i == -1 and j == -1:
-            syy = v
-        elif i == -1 and j == -2:
-            sy = v
-        else:
-            n = v
-    return Moments(n, sy, syy, sx, xty, xtx)
+    cross = (i >= 0) & (j >= 0)
+    xtx[i[cross], j[cross]] = v[cross]
+    xtx[j[cross], i[cross]] = v[cross]
+    lin = (i >= 0) & (j == -1)
+    xty[i[lin]] = v[lin]
+    col = (i >= 0) & (j == -2)
+    sx[i[col]] = v[col]
+
+    def scalar(a: int, b: int) -> float:
+        hit = v[(i == a) & (j == b)]
+        return float(hit[0]) if hit.size else 0.0
+
+    return Moments(scalar(-2, -2), scalar(-1, -2), scalar(-1, -1), sx, xty, xtx)
 
 
 @dataclass
