@@ -109,11 +109,12 @@ def build_vocabulary(df: DataFrame, spec: DesignSpec, max_levels: int = MAX_LEVE
         long = df.selectExpr(f"stack({len(cats)}, {pairs}) AS (column, value)").filter(
             F.col("value").isNotNull()
         ).distinct()
-        n = long.count()
-        if n > max_levels:
-            raise ValueError(f"{n} categorical levels exceed max_levels={max_levels}; absorb the effects instead")
+        # one job: at most max_levels + 1 levels ever reach the driver
+        found = long.limit(max_levels + 1).collect()
+        if len(found) > max_levels:
+            raise ValueError(f"more than {max_levels} categorical levels (max_levels); absorb the effects instead")
         raw = {}
-        for r in long.collect():
+        for r in found:
             raw.setdefault(r["column"], []).append(r["value"])
         for c in cats:
             dtype = df.schema[c.column].dataType

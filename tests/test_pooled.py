@@ -154,3 +154,12 @@ def test_absorbed_slopes_equal_dummy_coded_least_squares(spark, small_tables_dir
     assert all(r.converged for r in got.values())
     for name, r in got.items():
         assert r.coefficient == pytest.approx(m.coefficient(name), abs=1e-7)
+
+
+def test_vocabulary_level_cap_counts_levels_of_all_columns(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, None)], "brand string, d int")
+    spec = E.DesignSpec([], [E.Categorical("brand", "BRAND"), E.Categorical("d", "D")])
+    vocab = E.build_vocabulary(df, spec, max_levels=4)
+    assert vocab.levels == {"brand": ["a", "b"], "d": [1, 2]}
+    with pytest.raises(ValueError, match="max_levels"):
+        E.build_vocabulary(df, spec, max_levels=3)
