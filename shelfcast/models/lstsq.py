@@ -52,23 +52,25 @@ def moments(rows: DataFrame, p: int, x: str = "x", y: str = "label", max_feature
     if p > max_features:
         raise ValueError(f"{p} features exceed max_features={max_features}")
     # (i, j, v): i <= j cross products; j = -1 for x*y; j = -2 for column sums;
-    # i = -1 rows carry sum y (j = -2) and sum y^2 (j = -1); i = j = -2 counts rows.
-    pair = F.filter(
-        F.flatten(F.transform(F.col(x), lambda a: F.transform(
-            F.col(x), lambda b: F.struct(a["idx"].alias("i"), b["idx"].alias("j"), (a["value"] * b["value"]).alias("v"))
-        ))),
-        lambda e: e["i"] <= e["j"],
-    )
+    # i = -1 rows carry sum y^2 (j = -1) and sum y (j = -2); i = j = -2 counts rows.
+    # The row's entries get (-1, y) and (-2, 1) appended; every entry is then
+    # paired with itself and each entry after it (generators and slices, which
+    # stay in generated code), so each unordered pair is emitted once.
     yv = F.col(y).cast("double")
-    lin = F.transform(F.col(x), lambda a: F.struct(a["idx"].alias("i"), F.lit(-1).alias("j"), (a["value"] * yv).alias("v")))
-    sums = F.transform(F.col(x), lambda a: F.struct(a["idx"].alias("i"), F.lit(-2).alias("j"), a["value"].alias("v")))
-    scal = F.array(
-        F.struct(F.lit(-1).alias("i"), F.lit(-1).alias("j"), (yv * yv).alias("v")),
-        F.struct(F.lit(-1).alias("i"), F.lit(-2).alias("j"), yv.alias("v")),
-        F.struct(F.lit(-2).alias("i"), F.lit(-2).alias("j"), F.lit(1.0).alias("v")),
-    )
-    entries = rows.select(F.explode(F.concat(pair, lin, sums, scal)).alias("e"))
-    table = entries.groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j")).agg(F.sum("e.v").alias("v"))
+    tail = F.array(F.struct(F.lit(-1).alias("idx"), yv.alias("value")),
+                   F.struct(F.lit(-2).alias("idx"), F.lit(1.0).alias("value")))
+    xs = rows.select(F.concat(F.col(x).cast("array<struct<idx:int,value:double>>"), tail).alias("_xs"))
+    firsts = xs.select(F.posexplode("_xs").alias("_p", "_a"), "_xs")
+    pairs = firsts.select(
+        "_a", F.posexplode(F.slice("_xs", F.col("_p") + 1, F.size("_xs") - F.col("_p"))).alias("_q", "_b"))
+    a, b = F.col("_a"), F.col("_b")
+    both = (a["idx"] >= 0) & (b["idx"] >= 0)
+    # a feature listed twice in one row meets itself from two positions: count both orders
+    twice = F.when((F.col("_q") > 0) & (a["idx"] == b["idx"]), F.lit(2.0)).otherwise(F.lit(1.0))
+    table = pairs.groupBy(
+        F.when(both, F.least(a["idx"], b["idx"])).otherwise(a["idx"]).alias("i"),
+        F.when(both, F.greatest(a["idx"], b["idx"])).otherwise(b["idx"]).alias("j"),
+    ).agg(F.sum(a["value"] * b["value"] * twice).alias("v"))
     # up to p (p + 1) / 2 entries: fetched as Arrow columns, placed by index
     t = table.toPandas()
     i, j = t["i"].to_numpy(dtype=np.int64), t["j"].to_numpy(dtype=np.int64)

@@ -163,3 +163,25 @@ def test_vocabulary_level_cap_counts_levels_of_all_columns(spark):
     assert vocab.levels == {"brand": ["a", "b"], "d": [1, 2]}
     with pytest.raises(ValueError, match="max_levels"):
         E.build_vocabulary(df, spec, max_levels=3)
+
+
+def test_moments_equal_dense_products_with_repeated_and_empty_entries(spark):
+    # rows list (feature index, value) entries; the second lists feature 1 twice,
+    # the last has none
+    rows = [
+        ([(0, 1.5), (2, 1.0)], 2.0),
+        ([(1, 1.0), (1, 2.0), (0, -0.5)], -1.0),
+        ([(2, 3.0), (0, 0.25)], 0.5),
+        ([], 4.0),
+    ]
+    p = 3
+    dense = np.zeros((len(rows), p))
+    for r, (entries, _) in enumerate(rows):
+        for i, v in entries:
+            dense[r, i] += v
+    y = np.array([t for _, t in rows])
+    df = spark.createDataFrame(rows, "x array<struct<idx:int,value:double>>, label double")
+    m = lstsq.moments(df, p)
+    assert m.n == len(rows) and m.sum_y == pytest.approx(y.sum()) and m.sum_yy == pytest.approx((y * y).sum())
+    assert np.allclose(m.xtx, dense.T @ dense) and np.allclose(m.xty, dense.T @ y)
+    assert np.allclose(m.sum_x, dense.sum(axis=0))
