@@ -111,7 +111,10 @@ class TreeDemandModel:
         # Every tree level is one pass over the cached training rows; with no
         # more partitions than cores a pass is one wave of tasks. coalesce
         # never raises the count and moves no data.
-        cores = frame.sparkSession.sparkContext.defaultParallelism
+        spark = frame.sparkSession
+        if est.hasParam("maxMemoryInMB"):
+            est.set(est.getParam("maxMemoryInMB"), min(est.getOrDefault("maxMemoryInMB"), tree_memory_mb(spark)))
+        cores = spark.sparkContext.defaultParallelism
         self.model = est.fit(train.select("features", "_label").coalesce(cores))
         return self
 
@@ -123,6 +126,31 @@ class TreeDemandModel:
 # Memory for split statistics per pass: more nodes are split per pass over the
 # data (fewer passes), which changes the schedule, not the trees.
 TREE_MEMORY_MB = 1024
+_SIZE_UNITS = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+
+
+def _megabytes(size: str) -> float:
+    """A JVM size setting such as ``16g`` or ``4096m`` in megabytes (bytes if no unit)."""
+    size = size.strip().lower().removesuffix("b")
+    if size and size[-1] in _SIZE_UNITS:
+        return float(size[:-1]) * _SIZE_UNITS[size[-1]]
+    return float(size) / (1024 * 1024)
+
+
+def tree_memory_mb(spark) -> int:
+    """Split-statistics budget per task: half the heap of one task slot, at most ``TREE_MEMORY_MB``.
+
+    Each concurrently running task may hold this much, so it follows the
+    executor heap per core (the driver heap per local core in local mode).
+    """
+    conf = spark.sparkContext.getConf()
+    if spark.sparkContext.master.startswith("local"):
+        heap, slots = conf.get("spark.driver.memory", "1g"), spark.sparkContext.defaultParallelism
+    else:
+        heap, slots = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    return int(min(TREE_MEMORY_MB, max(16, _megabytes(heap) / max(1, slots) / 2)))
+
+
 # Node-id caching keeps and checkpoints one more RDD per level; it pays off for
 # deep trees only, so the depth-6 boosters build without it.
 

@@ -185,3 +185,9 @@ def test_moments_equal_dense_products_with_repeated_and_empty_entries(spark):
     assert m.n == len(rows) and m.sum_y == pytest.approx(y.sum()) and m.sum_yy == pytest.approx((y * y).sum())
     assert np.allclose(m.xtx, dense.T @ dense) and np.allclose(m.xty, dense.T @ y)
     assert np.allclose(m.sum_x, dense.sum(axis=0))
+
+
+def test_tree_memory_follows_heap_per_task(spark):
+    assert PL._megabytes("16g") == 16384 and PL._megabytes("512m") == 512 and PL._megabytes("2048k") == 2
+    budget = PL.tree_memory_mb(spark)
+    assert 16 <= budget <= PL.TREE_MEMORY_MB
