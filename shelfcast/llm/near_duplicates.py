@@ -142,42 +142,46 @@ def candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
 def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str, text: str) -> DataFrame | None:
     """(node, root) of the classes that are linked to others; None if no two share a bucket.
 
-    ``classes``: id, n, bands. The first hub of a bucket is its smallest
-    member. Buckets still split after that get 8, 64, ... hubs by hash until
-    every member is one, so in the end no pair of a split bucket is left out.
+    ``classes``: id, n, bands. The first hub of a bucket is its most central
+    member, the one that meets most others over all buckets: the original of
+    a group of copies is closer to each than they are to one another. Buckets
+    still split after that get fresh hubs, one from the group with the
+    smallest root and one from that with the largest, each compared with the
+    members outside its own group. This ends when a round links nothing new,
+    so every round's pairs grow with the members, not with their square.
     """
     member = classes.select("id", "n", F.explode("bands").alias("bucket"))
-    first = member.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).filter("size > 1")
-    members = member.join(first, "bucket").checkpoint()
+    shared = member.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = member.join(shared, "bucket").checkpoint()
     if members.isEmpty():
         return None
-    wanted = members.select("id").distinct().checkpoint()
+    central = members.groupBy("id").agg(F.sum("size").alias("met")).checkpoint()
+    members = members.join(central, "id").withColumn("rank", F.struct("met", -F.col("id"))).drop("met").checkpoint()
     renamed = docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
     shingles = text_function(list_shingles(like.words), "shingles array<long>")
-    sets = with_keys(renamed, wanted, "id").dropDuplicates(["id"]).select(
+    sets = with_keys(renamed, central.select("id"), "id").dropDuplicates(["id"]).select(
         "id", shingles("_text").alias("_found")
     ).select("id", "_found.shingles").checkpoint()
 
-    hubs = members.filter("id = first").withColumn("root", F.col("id"))
+    hubs = members.groupBy("bucket").agg(F.max_by(F.struct("id", "n"), "rank").alias("hub"))
+    hubs = hubs.select("bucket", "hub.*", F.col("hub.id").alias("root"))
     pairs = candidates(members.withColumn("root", F.col("id")), hubs, like.percent)
-    links = confirmed(pairs, sets, like.percent).checkpoint()
-    hubs_before, hubs_now = 0, 8
+    links, turn = confirmed(pairs, sets, like.percent).checkpoint(), 0
     while True:
-        roots = connected(links)
-        grouped = members.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "root", F.coalesce("root", "id")
+        roots = connected(links).withColumnRenamed("node", "id")
+        grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        ends = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+        open_ = grouped.filter("size > 2").join(ends.filter("low != high"), "bucket").checkpoint()
+        turn += 1
+        end = F.when(F.col("root") == F.col("low"), 0).when(F.col("root") == F.col("high"), 1)
+        hubs = open_.groupBy("bucket", end.alias("end")).agg(
+            F.max_by(F.struct("id", "n", "root"), F.xxhash64("id", "bucket", F.lit(turn))).alias("hub")
         )
-        split = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        split = split.filter("low != high").select("bucket")
-        open_ = grouped.filter(F.col("size") > max(2, hubs_before)).join(split, "bucket").withColumn(
-            "turn", F.pmod(F.xxhash64("id", "bucket"), F.col("size"))
-        ).checkpoint()
-        if open_.isEmpty():
+        hubs = hubs.filter(F.col("end").isNotNull()).select("bucket", "hub.*")
+        more = confirmed(candidates(open_, hubs, like.percent), sets, like.percent).checkpoint()
+        if more.isEmpty():
             return roots
-        hubs = open_.filter((F.col("turn") >= hubs_before) & (F.col("turn") < hubs_now))
-        more = confirmed(candidates(open_, hubs, like.percent), sets, like.percent)
-        links = links.union(more).distinct().checkpoint()
-        hubs_before, hubs_now = hubs_now, 8 * hubs_now
+        links = links.union(more)
 
 
 def near_duplicates(
@@ -204,7 +208,7 @@ def near_duplicates(
     )
     of_class = classes.select(*same, "class")
     if roots is not None:
-        of_class = of_class.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
+        of_class = of_class.join(roots.withColumnRenamed("id", "class"), "class", "left").select(
             *same, F.coalesce("root", "class").alias("class")
         )
     found = sketched.select("id", *same).join(of_class, same, "left")
