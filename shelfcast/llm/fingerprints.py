@@ -5,7 +5,8 @@ A fingerprint is an invertible Bloom lookup sketch of the text's paragraphs
 hold a count, the XOR of digests and the XOR of their checks. Subtracting two
 sketches cancels all shared paragraphs; what is left is peeled cell by cell
 and gives back the differing digests. If it does not come apart, both texts
-are sketched again with more cells. All of it is built-in column functions.
+are sketched again with more cells. Texts of many paragraphs are compared in
+sections, so the work grows with their length and not with its square. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -16,43 +17,49 @@ from pyspark.sql.window import Window
 
 from shelfcast.session import checkpoint_dir
 
-BLOCK = r"[^\n]{1,200}"
-TABLES = 3  # cells that a digest goes to, one in each part of the sketch
+BLOCK = r"[^\n]{1,400}"
 CELLS = 24  # of a stored fingerprint
-LARGER = (96, 384)  # tried in turn; at last a size that holds all paragraphs of both texts
-MOST_TURNS = 60
-
-
-def check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit("check")).bitwiseAND(F.lit(0xFFFFFFFF))
+SIZES = (CELLS, 48, 96, 384)  # cells tried in turn for a comparison
+SECTION = 12  # paragraphs (of both texts) that are compared in one sketch; more are compared in sections
+MOST_TURNS = 20
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of a text's paragraphs, in blocks of at most 200 characters."""
+    """Distinct 64-bit digests of a text's paragraphs, in blocks of at most 400 characters."""
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0)), lambda b: F.xxhash64(b)))
 
 
-def in_cell(digest: Column, cell: Column, cells: Column) -> Column:
-    """Whether a digest belongs to a cell: every part of the sketch reads other bits of it."""
-    part = (cells / TABLES).cast("int")
-    bits = F.call_function("shiftright", digest, ((cell / part).cast("int") * 20).cast("int"))
-    return F.pmod(bits, part) == cell % part
+def entry(digest: Column, cells: Column, sign: Column) -> Column:
+    """A digest with its check and its three cells, one in each third of the sketch."""
+    third = (cells / 3).cast("int")
+    place = lambda bits, part: (F.pmod(F.shiftright(digest, bits), third) + part * third).cast("int")
+    return F.struct(
+        sign.cast("int").alias("n"),
+        digest.alias("x"),
+        F.xxhash64(digest, F.lit("check")).alias("k"),
+        *[place(20 * part, part).alias(name) for part, name in enumerate("abc")],
+    )
 
 
 def cell(n: Column, x: Column, k: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), x.cast("long").alias("x"), k.cast("long").alias("k"))
 
 
+def added(entries: Column, i: Column, to: Column, sign: int = 1) -> Column:
+    """Cell ``i`` after adding (or taking away) the entries that belong to it."""
+    return F.aggregate(
+        F.filter(entries, lambda e: (e["a"] == i) | (e["b"] == i) | (e["c"] == i)),
+        to,
+        lambda c, e: cell(c["n"] + e["n"] * sign, c["x"].bitwiseXOR(e["x"]), c["k"].bitwiseXOR(e["k"])),
+    )
+
+
 def sketch(digests: Column, cells: Column) -> Column:
     """Cells (count, XOR of digests, XOR of checks) of a set of digests."""
-    return F.transform(
-        F.sequence(F.lit(0), cells - 1),
-        lambda i: F.aggregate(
-            F.filter(digests, lambda d: in_cell(d, i, cells)),
-            cell(F.lit(0), F.lit(0), F.lit(0)),
-            lambda c, d: cell(c["n"] + 1, c["x"].bitwiseXOR(d), c["k"].bitwiseXOR(check(d))),
-        ),
-    )
+    entries = F.array(F.transform(digests, lambda d: entry(d, cells, F.lit(1))))
+    empty = cell(F.lit(0), F.lit(0), F.lit(0))
+    # bound to a lambda variable, so the entries are made once
+    return F.transform(entries, lambda e: F.transform(F.sequence(F.lit(0), cells - 1), lambda i: added(e, i, empty)))[0]
 
 
 def peeled(difference: Column, cells: Column) -> Column:
@@ -61,19 +68,13 @@ def peeled(difference: Column, cells: Column) -> Column:
     def turn(state: Column) -> Column:
         pure = F.array_distinct(
             F.transform(
-                F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["k"] == check(c["x"]))),
-                lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x")),
+                F.filter(
+                    state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["k"] == F.xxhash64(c["x"], F.lit("check")))
+                ),
+                lambda c: entry(c["x"], cells, c["n"]),
             )
         )
-        without = lambda found: F.transform(
-            state["cells"],
-            lambda c, i: F.aggregate(
-                F.filter(found, lambda p: in_cell(p["x"], i, cells)),
-                cell(c["n"], c["x"], c["k"]),
-                lambda a, p: cell(a["n"] - p["n"], a["x"].bitwiseXOR(p["x"]), a["k"].bitwiseXOR(check(p["x"]))),
-            ),
-        )
-        # bound to a lambda variable, so the pure cells are looked for once
+        without = lambda found: F.transform(state["cells"], lambda c, i: added(found, i, cell(c["n"], c["x"], c["k"]), -1))
         return F.transform(
             F.array(pure),
             lambda p: F.struct(
@@ -92,23 +93,27 @@ def peeled(difference: Column, cells: Column) -> Column:
     )
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared share (0 to 1) of two sets of paragraph digests, by subtracting and peeling their sketches."""
+def differing(a: Column, b: Column, cells: Column) -> Column:
+    """Number of digests in only one of two sets, if sketches of that many cells come apart."""
+    difference = F.zip_with(
+        sketch(a, cells),
+        sketch(b, cells),
+        lambda x, y: cell(x["n"] - y["n"], x["x"].bitwiseXOR(y["x"]), x["k"].bitwiseXOR(y["k"])),
+    )
+    return peeled(difference, cells)
 
-    def differing(cells: Column) -> Column:
-        return peeled(
-            F.zip_with(
-                sketch(a, cells),
-                sketch(b, cells),
-                lambda x, y: cell(x["n"] - y["n"], x["x"].bitwiseXOR(y["x"]), x["k"].bitwiseXOR(y["k"])),
-            ),
-            cells,
-        )
 
+def likeness(a: Column, b: Column) -> Column:
+    """Shared share (0 to 1) of two sets of paragraph digests, by subtracting and peeling their sketches."""
     total = F.size(a) + F.size(b)
-    everything = (total * TABLES + CELLS).cast("int")
-    sizes = F.array(*[F.lit(n) for n in (CELLS, *LARGER)], everything, 2 * everything)
-    apart = F.aggregate(sizes, F.lit(None).cast("int"), lambda known, cells: F.coalesce(known, differing(cells)))
+    sections = F.ceil(total / SECTION).cast("int")
+    within = lambda digests, k: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 40), sections) == k)
+    retried = lambda x, y: F.aggregate(
+        F.array(*map(F.lit, SIZES)), F.lit(None).cast("int"), lambda known, n: F.coalesce(known, differing(x, y, n))
+    )
+    apart = F.aggregate(
+        F.sequence(F.lit(0), sections - 1), F.lit(0), lambda n, k: n + retried(within(a, k), within(b, k))
+    )
     return F.when(total == 0, F.lit(1.0)).otherwise(
         F.coalesce((total - apart) / (total + apart), F.lit(0.0)).cast("double")
     )
@@ -118,7 +123,7 @@ def written(cells: Column) -> Column:
     """A sketch as hexadecimal text of fixed width per cell."""
     return F.array_join(
         F.transform(
-            cells, lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["x"]), 16, "0"), F.lpad(F.hex(c["k"]), 8, "0"))
+            cells, lambda c: F.concat(F.lpad(F.hex(c["n"]), 4, "0"), F.lpad(F.hex(c["x"]), 16, "0"), F.right(F.lpad(F.hex(c["k"]), 16, "0"), F.lit(8)))
         ),
         "",
     )

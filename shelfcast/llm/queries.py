@@ -11,10 +11,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import extraction, language, near_duplicates, packing, quality, secrets, toxicity
+from shelfcast.llm import (
+    extraction,
+    fingerprints,
+    language,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    secrets,
+    subwords,
+    toxicity,
+)
 from shelfcast.llm.documents import read_table
 
 
+# the session setting that holds the secret of the pseudonyms
+PSEUDONYM_KEY_CONF = "spark.shelfcast.pseudonymKey"
+
+
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -34,6 +49,26 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraph sketches of every document and an edited version, and how alike they are."""
+    return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def pseudonymized_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced.
+
+    Set ``spark.shelfcast.pseudonymKey`` to a secret of your own; without it
+    the pseudonyms are consistent but anyone with this code can undo them.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, "shelfcast")
+    return pseudonyms.pseudonymize(read_table(spark, tables_dir, "documents"), key)
+
+
+def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again as a check."""
+    return subwords.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, plain and encoded."""
     return secrets.find_secrets(read_table(spark, tables_dir, "documents"))
