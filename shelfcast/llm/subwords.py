@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -33,12 +34,16 @@ class SubwordModel:
         self.pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
         self.bytes = {int(p[3:5], 16): k for k, p in enumerate(self.pieces) if model.is_byte(k)}
         self.byte_of = {k: b for b, k in self.bytes.items()}
+        self.shown = [p.replace(BLANK, " ") for p in self.pieces]
+        for b, k in self.bytes.items():
+            if b < 128:
+                self.shown[k] = chr(b)
+        self.partial = np.array([self.byte_of.get(k, 0) > 127 for k in range(len(self.pieces))])
         special = {k for k in range(len(self.pieces)) if model.is_control(k) or model.is_unknown(k) or model.is_byte(k)}
         self.ids = {p: k for k, p in enumerate(self.pieces) if k not in special}
         self.score = {p: model.get_score(k) for p, k in self.ids.items()}
-        self.longest = max(map(len, self.ids), default=1)
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids of known words, 4 bytes each
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, leftmost first, until none forms a piece."""
@@ -62,7 +67,7 @@ class SubwordModel:
     def learn(self, words: set[str]) -> None:
         """Encode new words in sorted order, reusing the states of common prefixes."""
         before, states = "", [""]  # states[k]: last piece of the first k characters
-        ids_of, apart, longest = self.ids, self.apart, self.longest
+        ids_of, apart = self.ids, self.apart
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -71,7 +76,7 @@ class SubwordModel:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for start in range(end - 1, -1, -1):  # only one start fits, and pieces are short
                     piece = word[start:end]
                     if piece in ids_of or start == end - 1:
                         if start:
@@ -90,28 +95,23 @@ class SubwordModel:
                 else:
                     ids += [self.bytes[b] for b in reversed(piece.encode("utf-8"))]
                 end -= len(piece)
-            self.words[word] = ids[::-1]
+            self.words[word] = np.array(ids[::-1], dtype=np.int32).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [WORDS.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         if len(self.words) > CACHED:
             self.words.clear()
-        if new := {w for words in split for w in words}.difference(self.words):
+        if new := set().union(*split).difference(self.words):
             self.learn(new)
-        return [[k for w in words for k in self.words[w]] for words in split]
-
-    def decode(self, ids: list[int]) -> str:
-        out, raw = [], bytearray()
-        for k in ids:
-            if k in self.byte_of:
-                raw.append(self.byte_of[k])
-                continue
-            if raw:
-                out.append(raw.decode("utf-8", "replace"))
-                raw.clear()
-            out.append(self.pieces[k])
-        out.append(raw.decode("utf-8", "replace"))
-        return "".join(out).replace(BLANK, " ")[1:]
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in split]
+
+    def decode(self, ids: np.ndarray) -> str:
+        partial = self.partial[ids]  # bytes that are characters only together
+        if not partial.any():
+            return "".join(map(self.shown.__getitem__, ids.tolist()))[1:]
+        out = [bytes([self.byte_of[k]]) if b else self.shown[k].encode() for k, b in zip(ids.tolist(), partial)]
+        return b"".join(out).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
