@@ -175,7 +175,7 @@ def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str
         turn += 1
         end = F.when(F.col("root") == F.col("low"), 0).when(F.col("root") == F.col("high"), 1)
         hubs = open_.groupBy("bucket", end.alias("end")).agg(
-            F.max_by(F.struct("id", "n", "root"), F.xxhash64("id", "bucket", F.lit(turn))).alias("hub")
+            F.max_by(F.struct("id", "n", "root"), F.xxhash64("id", F.lit(turn))).alias("hub")
         )
         hubs = hubs.filter(F.col("end").isNotNull()).select("bucket", "hub.*")
         more = confirmed(candidates(open_, hubs, like.percent), sets, like.percent).checkpoint()

@@ -32,6 +32,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+SHARES = (1.0, 0.5, 0.2, 0.1)  # of the program's solution that rounding tries to keep
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -173,20 +174,31 @@ def plan_sequences(
 ) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence, and how often: configurations whose total equals the histogram.
 
-    The program's solution is rounded down, most used configurations first,
-    keeping those that fill a sequence to the last token; best-fit decreasing
-    places what remains.
+    A share of the program's solution is rounded down, most used
+    configurations first, keeping those that fill a sequence to the last
+    token; best-fit decreasing places what remains. Of several shares the one
+    that needs the fewest sequences counts: small pieces left for the end can
+    be worth more there.
     """
     lengths = np.array(sorted(histogram), dtype=np.int64)
-    left = np.array([histogram[n] for n in lengths.tolist()], dtype=np.int64)
+    counts = np.array([histogram[n] for n in lengths.tolist()], dtype=np.int64)
     full = lengths == capacity
-    plan = [((capacity,), int(n)) for n in left[full]]
-    lengths, left = lengths[~full], left[~full]
-    solution = configuration_program(lengths, left.astype(float), capacity, steps, rate)
+    whole = [((capacity,), int(n)) for n in counts[full]]
+    lengths, counts = lengths[~full], counts[~full]
+    solution = configuration_program(lengths, counts.astype(float), capacity, steps, rate)
+    solution = {c: x for c, x in solution.items() if lengths[list(c)].sum() == capacity}
+    plans = [round_program(solution, share, lengths, counts, capacity) for share in SHARES]
+    return whole + min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def round_program(
+    solution: dict[tuple[int, ...], float], share: float, lengths: np.ndarray, counts: np.ndarray, capacity: int
+) -> list[tuple[tuple[int, ...], int]]:
+    left, plan = counts.copy(), []
     for chosen, times in sorted(solution.items(), key=lambda x: -x[1]):
         at, copies = np.unique(chosen, return_counts=True)
-        whole = int(min(np.floor(times), (left[at] // copies).min()))
-        if whole > 0 and lengths[list(chosen)].sum() == capacity:
+        whole = int(min(np.floor(times * share), (left[at] // copies).min()))
+        if whole > 0:
             left[at] -= copies * whole
             plan.append((tuple(lengths[list(chosen)].tolist()), whole))
     return plan + best_fit_rest(lengths[left > 0], left[left > 0], capacity)
