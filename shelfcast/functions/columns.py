@@ -44,10 +44,16 @@ def floored_log(c: str | Column, lo: float) -> Column:
     return F.log(floor_at(c, lo))
 
 
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def lenient_number(c: str | Column) -> Column:
-    """Read a code as a decimal number; NULL or unparsable text becomes 0."""
+    """Read a code as a decimal number; NULL and any other text become 0.
+
+    The form is checked first: a cast alone would also read ``1D`` or ``NaN``.
+    """
     text = F.trim(col(c).cast("string"))
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    return F.coalesce(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")), F.lit(0.0))
 
 
 def log_of(m: float) -> Column:

@@ -11,6 +11,7 @@ from shelfcast.sources.forecasts import ingest_forecasts as _ingest_forecasts
 from shelfcast.sources.products import ingest_product_attrs as _ingest_products
 from shelfcast.sources.sales import SALES_COLUMNS, ingest_pos_weekly as _ingest_sales
 from shelfcast.sources.sales import normalize_sales as _normalize
+from shelfcast.sources.sales import read_sales
 from shelfcast.sources.products import PRODUCT_DIMENSION_SQL
 from shelfcast.sources.sales import CURRENT_SALES_SQL
 
@@ -37,6 +38,11 @@ def normalize_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*[c for c in SALES_COLUMNS if c in df.columns])
 
 
+def load_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A sales delivery in CSV form as typed columns, rows unchanged; fails on a missing required column."""
+    return read_sales(spark, path, "csv")
+
+
 def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current sales with product attributes and a known-product flag."""
     s = tables.sales(spark, tables_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,6 +195,14 @@ def product_elasticities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.product_elasticities(model)
 
 
+def elasticity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, spread and range of the products' elasticities; warns if the fit did not converge."""
+    model, _ = _mixed(spark, tables_dir, MD.random_slopes)
+    if not model.fit_.converged:
+        warnings.warn(f"mixed model not converged after {model.fit_.iterations} steps", stacklevel=2)
+    return MD.elasticity_summary(MD.product_elasticities(model))
+
+
 def backtest_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MD.backtest_mixed(frame(spark, tables_dir))
 

@@ -93,6 +93,26 @@ def _path_schema() -> T.StructType:
     )
 
 
+def _by_series(forecast: Callable[[slice], np.ndarray], n: int) -> tuple[list, list[str]]:
+    """Paths and status per series: one call for the batch, or one per series if that fails.
+
+    So a series that the model cannot handle fails alone, whatever batch it
+    came in.
+    """
+    try:
+        return list(forecast(slice(0, n))), ["ok"] * n
+    except Exception:
+        paths, status = [], []
+        for k in range(n):
+            try:
+                paths.append(forecast(slice(k, k + 1))[0])
+                status.append("ok")
+            except Exception as exc:  # reported with its series
+                paths.append(None)
+                status.append(f"failed: {type(exc).__name__}")
+        return paths, status
+
+
 def _run_point(factory: Callable[[], PointForecaster], horizon: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = factory()
@@ -101,12 +121,9 @@ def _run_point(factory: Callable[[], PointForecaster], horizon: int):
                 continue
             ctx = np.stack(b["context_padded"].to_numpy()).astype(float)
             lengths = b["context_len"].to_numpy().astype(int)
-            try:
-                paths = np.asarray(model.predict(ctx, lengths, horizon), dtype=float)
-                status = ["ok"] * len(b)
-                path_list = list(paths)
-            except Exception as exc:  # a failing model is reported per series
-                path_list, status = [None] * len(b), [f"failed: {type(exc).__name__}"] * len(b)
+            path_list, status = _by_series(
+                lambda at: np.asarray(model.predict(ctx[at], lengths[at], horizon), dtype=float), len(b)
+            )
             yield pd.DataFrame(
                 {"iri_key": b["iri_key"], "colupc": b["colupc"], "path": path_list, "status": status}
             )
@@ -139,12 +156,12 @@ def _run_sampler(factory: Callable[[], SamplingForecaster], horizon: int, n_path
                 continue
             ctx = [np.asarray(c, dtype=float) for c in b["context"]]
             seeds = b["seed"].to_numpy().astype(np.int64).astype(np.uint64)
-            try:
-                paths = np.asarray(model.sample(ctx, seeds, horizon, n_paths), dtype=float)
-                med = np.median(paths, axis=1)
-                path_list, status = list(med), ["ok"] * len(b)
-            except Exception as exc:
-                path_list, status = [None] * len(b), [f"failed: {type(exc).__name__}"] * len(b)
+            path_list, status = _by_series(
+                lambda at: np.median(
+                    np.asarray(model.sample(ctx[at], seeds[at], horizon, n_paths), dtype=float), axis=1
+                ),
+                len(b),
+            )
             yield pd.DataFrame(
                 {"iri_key": b["iri_key"], "colupc": b["colupc"], "path": path_list, "status": status}
             )

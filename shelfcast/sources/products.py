@@ -86,7 +86,7 @@ def product_dimension_split(sheet: DataFrame) -> ProductDimension:
     """
     present = {c.upper(): c for c in sheet.columns}
     cols = [
-        (F.trim(F.col(present[raw])) if new == "colupc" else F.col(present[raw])).alias(new)
+        (F.regexp_replace(F.col(present[raw]), r"^\s+|\s+$", "") if new == "colupc" else F.col(present[raw])).alias(new)
         for raw, new in PRODUCT_RENAMES.items()
         if raw in present
     ]

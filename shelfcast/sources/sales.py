@@ -60,7 +60,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     text is then cast leniently to the schema's types.
     """
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # quoted fields may hold commas, doubled quotes and line breaks
+        raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
         raw = raw.toDF(*[c.lower() for c in raw.columns])
         cleaned = [
             F.when(F.col(c).isin(NA_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
@@ -106,12 +107,22 @@ def normalize_sales(df: DataFrame, required: list[str] = REQUIRED_SALES) -> Data
     return df.select(*[nan_to_null(c).alias(c) if c in floats else F.col(c) for c in df.columns])
 
 
+def require_columns(delivered: DataFrame, required: list[str] = REQUIRED_SALES) -> None:
+    """Fail, naming them, if delivered files lack required columns.
+
+    Pass a table read without a schema: with one, Spark fills an absent
+    column with NULL and nothing looks wrong.
+    """
+    present = {c.lower() for c in delivered.columns}
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise MissingColumnError(f"required column missing: {', '.join(missing)}")
+
+
 def read_sales(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Delivered sales with the declared schema and lower-case names."""
     df = read_table(spark, path, SALES_SCHEMA, fmt)
-    missing = [c for c in REQUIRED_SALES if c not in [x.lower() for x in df.columns]]
-    if missing:
-        raise MissingColumnError(f"required column missing: {', '.join(missing)}")
+    require_columns(df if fmt == "csv" else read_table(spark, path, None, fmt))
     return lower_case_columns(df).select(*SALES_COLUMNS)
 
 

@@ -82,6 +82,8 @@ def _readable(spark: SparkSession, folder: str, schema: T.StructType | None = No
         return False
 
 
+# local property in which Spark keeps the id of the running stream (the same after a restart)
+STREAM_ID = "sql.streaming.queryId"
 DONE_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
 # Rows per (week, bucket) slice aimed for when a new table picks its bucket
 # count from its first batch (a few hundred megabytes of these narrow rows).
@@ -113,7 +115,7 @@ class Upsert:
         self.stored = T.StructType(spec.schema.fields + [T.StructField("bucket", T.IntegerType())])
         self._layout_fixed = False
         # stages written by this object, so that only those are ever removed
-        self._staged: list[int] = []
+        self._staged: list[tuple[str, int]] = []
 
     def _slices(self, spark: SparkSession, batch: DataFrame) -> list[tuple[int, int]]:
         """The (week, bucket) slices of ``batch``, fixing the table's bucket count first.
@@ -144,22 +146,27 @@ class Upsert:
         rest = [F.col(k) for k in self.spec.key if k != "week"]
         return F.pmod(F.xxhash64(*rest), F.lit(self.buckets)).cast("int")
 
-    def _drop_committed_stages(self, spark: SparkSession, batch_id: int) -> None:
-        for b in [b for b in self._staged if b < batch_id]:
-            for path in (os.path.join(self.staging, f"batch={b}"), os.path.join(self.staging, f"done-{b}")):
+    def _drop_committed_stages(self, spark: SparkSession, stream: str, batch_id: int) -> None:
+        for staged in [x for x in self._staged if x[0] == stream and x[1] < batch_id]:
+            for path in self._stage_paths(*staged):
                 _remove(spark, path)
-            self._staged.remove(b)
+            self._staged.remove(staged)
+
+    def _stage_paths(self, stream: str, batch_id: int) -> tuple[str, str]:
+        folder = os.path.join(self.staging, stream)
+        return os.path.join(folder, f"batch={batch_id}"), os.path.join(folder, f"done-{batch_id}")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch. Every stream counts its batches from 0, so stages carry the stream's id too."""
         spark = batch.sparkSession
         spec = self.spec
+        stream = spark.sparkContext.getLocalProperty(STREAM_ID) or "direct"
         batch = batch.select(*spec.columns)
         if spec.reject is not None:
             batch, rejected = spec.reject(batch)
-            rejected.write.mode("overwrite").parquet(os.path.join(self.rejected, f"batch={batch_id}"))
-        self._drop_committed_stages(spark, batch_id)
-        stage = os.path.join(self.staging, f"batch={batch_id}")
-        done = os.path.join(self.staging, f"done-{batch_id}")
+            rejected.write.mode("overwrite").parquet(os.path.join(self.rejected, f"stream={stream}", f"batch={batch_id}"))
+        self._drop_committed_stages(spark, stream, batch_id)
+        stage, done = self._stage_paths(stream, batch_id)
         if not _readable(spark, done, DONE_SCHEMA):
             # several actions read the batch: read its files once
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -167,7 +174,7 @@ class Upsert:
                 self._stage(spark, batch, stage, done, batch_id)
             finally:
                 batch.unpersist()
-        self._staged.append(batch_id)
+        self._staged.append((stream, batch_id))
         if not _readable(spark, stage, self.stored):
             return
         staged = spark.read.schema(self.stored).parquet(stage).select(*spec.columns, "bucket")
@@ -240,6 +247,11 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def run_to_end(upsert: Upsert, source: DataFrame, checkpoint: str) -> None:
     """Process every file available now, then stop (a batch-style run of the stream)."""
     q = upsert.start(source, checkpoint)

@@ -108,7 +108,7 @@ def test_restatement_rewrites_only_its_slice_and_drops_committed_stages(spark):
     got = {(r.iri_key, r.week, r.colupc): r.units for r in up.table(spark).collect()}
     assert len(got) == len(base) and got[(late["iri_key"], late["week"], late["colupc"])] == 999.0
     # batch 0 is committed once batch 1 runs: its stage is gone, batch 1's is kept
-    assert sorted(os.listdir(up.staging)) == ["batch=1", "done-1"]
+    assert sorted(os.listdir(os.path.join(up.staging, "direct"))) == ["batch=1", "done-1"]
     # the layout is stored with the table and wins over a later constructor value
     again = U.Upsert(U.SALES_UPSERT, os.path.join(work, "table"), buckets=16)
     again.merge_batch(frame([dict(base[0])], dt.datetime(2001, 3, 1)), 2)
