@@ -82,14 +82,14 @@ class ToxicityModel(NamedTuple):
 
 
 def labelled_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words of at least three documents, with the numbers of toxic and of other documents that hold them."""
+    """Words of at least five documents, with the numbers of toxic and of other documents that hold them."""
     seen, bad = Counter(), Counter()
     for text, t in zip(texts, toxic):
         words = {w.rstrip(".,;:!?|") for w in text.lower().split()}
         seen.update(words)
         if t:
             bad.update(words)
-    words = sorted(w for w, n in seen.items() if w and n > 2)
+    words = sorted(w for w, n in seen.items() if w and n > 4)
     inside = np.array([bad[w] for w in words], dtype=float)
     return words, inside, np.array([seen[w] for w in words]) - inside
 
@@ -138,19 +138,31 @@ def word_subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray
         yield owner[start][inside], found[inside], np.full(inside.sum(), discount, dtype=np.float32)
 
 
-def squared_hinge(z: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float, steps: int = 8) -> np.ndarray:
-    """Linear support vector machine (last coefficient: bias) by Newton steps on the rows inside the margin."""
-    z = np.hstack([z, np.ones((len(z), 1), dtype=z.dtype)])
-    ridge = penalty * np.eye(z.shape[1])
-    ridge[-1, -1] = 1e-6
-    coefficients = np.zeros(z.shape[1])
+def squared_hinge(
+    z: np.ndarray, bad: np.ndarray, good: np.ndarray, penalty: float, steps: int = 8, together: int = 10_000
+) -> np.ndarray:
+    """Linear support vector machine (last coefficient: bias) by Newton steps on the rows inside the margin.
+
+    Every row counts ``bad`` times as toxic and ``good`` times as not. Rows
+    are taken in parts, so no second copy of them is made.
+    """
+    size = z.shape[1] + 1
+    coefficients = np.zeros(size)
     for _ in range(steps):
-        inside = y * (z @ coefficients) < 1
-        part = z[inside] * weight[inside, None]
-        new = np.linalg.solve(part.T @ z[inside] + ridge, part.T @ y[inside])
-        if np.abs(new - coefficients).max() < 1e-4:
-            break
+        gram, aim = penalty * np.eye(size), np.zeros(size)
+        gram[-1, -1] = 1e-6
+        for k in range(0, len(z), together):
+            part = np.hstack([z[k : k + together], np.ones((len(z[k : k + together]), 1))])
+            margins = part @ coefficients
+            toxic = bad[k : k + together] * (margins < 1)
+            clean = good[k : k + together] * (margins > -1)
+            gram += (part * (toxic + clean)[:, None]).T @ part
+            aim += part.T @ (toxic - clean)
+        new = np.linalg.solve(gram, aim)
+        done = np.abs(new - coefficients).max() < 1e-4
         coefficients = new
+        if done:
+            break
     return coefficients
 
 
@@ -175,7 +187,7 @@ def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 30
 
 
 def train(
-    texts: list[str], toxic: np.ndarray, told: int = 300, common: int = 100, penalty: float = 1.0, seed: int = 7
+    texts: list[str], toxic: np.ndarray, told: int = 200, common: int = 60, penalty: float = 1.0, seed: int = 7
 ) -> ToxicityModel:
     """Fit on labelled documents: the machine on one part, the calibration on the others.
 
@@ -191,27 +203,25 @@ def train(
     best = np.argsort(-odds, kind="stable")[:told]
     rest = np.setdiff1d(np.argsort(-(bad + good), kind="stable")[: common + told], best)[:common]
     landmarks = Landmarks([words[k] for k in [*best, *rest]])
-    similar = landmarks.kernel(words)
-    values, vectors = np.linalg.eigh(similar[[*best, *rest]].astype(float))
+    values, vectors = np.linalg.eigh(landmarks.kernel([words[k] for k in [*best, *rest]]).astype(float))
     kept = values > 1e-3 * values.max()
     project = vectors[:, kept] / np.sqrt(values[kept])
-    z = similar @ project
-    w = squared_hinge(
-        np.vstack([z[bad > 0], z[good > 0]]),
-        np.repeat([1.0, -1.0], [(bad > 0).sum(), (good > 0).sum()]),
-        np.concatenate([bad[bad > 0] / share, good[good > 0] / (1 - share)]) * 0.5,
-        penalty,
-    )
+    z = np.empty((len(words), kept.sum()), dtype=np.float32)
+    for k in range(0, len(words), 5000):
+        z[k : k + 5000] = landmarks.kernel(words[k : k + 5000]) @ project
+    w = squared_hinge(z, 0.5 * bad / share, 0.5 * good / (1 - share), penalty)
     model = ToxicityModel(landmarks.fold(project @ w[:-1]), float(w[-1]), np.zeros(5), 0.0)
 
     rest = ~part if (~part).any() else part
-    seen = np.array([document_features(m) for m in model.margins([t for t, p in zip(texts, rest) if p])])
+    others = [t for t, p in zip(texts, rest) if p]
+    parts = (model.margins(others[k : k + 100]) for k in range(0, len(others), 100))
+    seen = np.array([document_features(m) for part in parts for m in part])
     fitted = logistic(seen, toxic[rest].astype(float))
     return model._replace(slopes=fitted[:-1], offset=float(fitted[-1]))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, learn: Column, rows: int = 8000, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, learn: Column, rows: int = 6000, key: str = "doc_id", text: str = "text"
 ) -> ToxicityModel | None:
     """Fit on at most ``rows`` labelled documents where ``learn`` holds; None without both kinds.
 
