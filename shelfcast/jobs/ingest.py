@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import prepare as prep
+from shelfcast.session import new_scratch_path
 from shelfcast.sources import tables
 from shelfcast.sources.forecasts import ingest_forecasts as _ingest_forecasts
 from shelfcast.sources.products import ingest_product_attrs as _ingest_products
@@ -17,19 +18,21 @@ from shelfcast.sources.sales import CURRENT_SALES_SQL
 
 
 def ingest_pos_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current valid version of every store-product-week; see ``IngestResult``
-    from ``shelfcast.sources.sales.ingest_pos_weekly`` for the quarantine."""
-    return _ingest_sales(spark, tables.table_path(tables_dir, tables.SALES)).current
+    """Current valid version of every store-product-week, written beside the quarantined rows."""
+    found = _ingest_sales(spark, tables.table_path(tables_dir, tables.SALES))
+    return found.write(new_scratch_path(spark, "sales")).current
 
 
 def ingest_product_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per trimmed product code with the models' column names."""
-    return _ingest_products(spark, tables.table_path(tables_dir, tables.PRODUCTS)).products
+    """One row per trimmed product code with the models' column names, written beside the repeated codes."""
+    found = _ingest_products(spark, tables.table_path(tables_dir, tables.PRODUCTS))
+    return found.write(new_scratch_path(spark, "products")).products
 
 
 def ingest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current holdout forecast per model, store, product and week."""
-    return _ingest_forecasts(spark, tables.table_path(tables_dir, tables.FORECASTS)).current
+    """Current holdout forecast per model, store, product and week, written beside the quarantined rows."""
+    found = _ingest_forecasts(spark, tables.table_path(tables_dir, tables.FORECASTS))
+    return found.write(new_scratch_path(spark, "forecasts")).current
 
 
 def normalize_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def enrich_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of stores that sold before the cutoff, with a training flag."""
-    s = prep.training_stores(tables.sales(spark, tables_dir, persist=True))
+    s = prep.training_stores(tables.stored_sales(spark, tables_dir))
     return s.select("iri_key", "week", "colupc", (F.col("week") < prep.CUTOFF).alias("in_train"))
 
 
@@ -77,7 +80,7 @@ def unmatched_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def week_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = prep.week_index(tables.sales(spark, tables_dir, persist=True))
+    s = prep.week_index(tables.stored_sales(spark, tables_dir))
     return s.select("iri_key", "week", "colupc", "numweek")
 
 
@@ -114,7 +117,7 @@ def promo_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = prep.standardize_price(prep.log_transforms(tables.sales(spark, tables_dir, persist=True), overwrite=True))
+    s = prep.standardize_price(prep.log_transforms(tables.stored_sales(spark, tables_dir), overwrite=True))
     return s.select("iri_key", "week", "colupc", "logprice_z")
 
 
@@ -126,7 +129,7 @@ def price_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_sales_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trainer's modelling frame (see ``operators.prepare``)."""
-    return prep.prepare_sales_frame(tables.sales(spark, tables_dir, persist=True), tables.products(spark, tables_dir))
+    return tables.prepared_frame(spark, tables_dir)
 
 
 # Reference SQL (DuckDB, over the raw tables as views) stating what each job

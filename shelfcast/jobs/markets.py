@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.ingest import ENRICHED_SALES_SQL, PREPARED_FRAME_SQL
 from shelfcast.operators import markets as M
 from shelfcast.operators import prepare as prep
+from shelfcast.session import stored
 from shelfcast.sources import tables
 
 
@@ -44,10 +45,11 @@ def choice_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def choice_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return choice_frame(spark, tables_dir).select(
+    """The share-inversion dataset, written and read back."""
+    return stored(choice_frame(spark, tables_dir).select(
         "iri_key", "week", "colupc", "split", "eq_units", "market_potential", "share",
         "outside_share", "sharedp",
-    )
+    ), "choice-dataset")
 
 
 def attach_market_potential(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.jobs.ingest import PREPARED_FRAME_SQL
 from shelfcast.operators import encode as E
 from shelfcast.operators import prepare as prep
 from shelfcast.plans import compare_pooled as CP
 from shelfcast.plans import mixed_demand as MD
 from shelfcast.plans import pooled as PL
+from shelfcast.plans import scoring as sc
+from shelfcast.session import new_scratch_path
 from shelfcast.sources import tables
 
 KEYS = ["iri_key", "week", "colupc"]
@@ -23,8 +26,7 @@ def frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dummies(f: DataFrame, cats) -> DataFrame:
-    vocab = E.build_vocabulary(f, E.DesignSpec([], list(cats)))
-    return E.long_form(E.encode(f, vocab), vocab)
+    return E.indicators(f, cats)
 
 
 def attribute_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,12 +41,10 @@ def fixed_effect_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dummies(frame(spark, tables_dir), E.STORE_WEEK_DUMMIES + [E.PRODUCT_DUMMY])
 
 
-def _design(f: DataFrame, spec: E.DesignSpec, label: str, vocab_base: DataFrame | None = None) -> DataFrame:
-    vocab = E.build_vocabulary(f if vocab_base is None else vocab_base, spec)
-    enc = prep.temporal_split(E.encode(f, vocab))
-    lf = E.long_form(enc.select(*KEYS, "x"), vocab)
-    lab = enc.select(*KEYS, F.col(label).alias("label"), "split")
-    return lf.join(lab, on=KEYS)
+def _design(f: DataFrame, spec: E.DesignSpec, label: str, levels_of: DataFrame | None = None) -> DataFrame:
+    rows = prep.temporal_split(f).withColumn("label", F.col(label))
+    design = E.indicators(rows, spec.categoricals, [*KEYS, "label", "split"], spec.continuous, levels_of)
+    return design.select(*KEYS, "feature", "value", "label", "split")
 
 
 def design_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,18 +58,23 @@ def design_product_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def design_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = frame(spark, tables_dir)
     c = PL.choice_frame(f)
-    return _design(c, E.DESIGN_ATTRIBUTES, "sharedp", vocab_base=f)
+    return _design(c, E.DESIGN_ATTRIBUTES, "sharedp", levels_of=f)
 
 
 def aligned_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product indicators of every row, for the products sold in training."""
     f = frame(spark, tables_dir)
-    spec = E.DesignSpec([], [E.Categorical("colupc", "prod")])
-    vocab = E.build_vocabulary(f.filter(F.col("week") < prep.CUTOFF), spec)
-    return E.long_form(E.encode(f, vocab), vocab)
+    return aligned_indicators(f, f.filter(F.col("week") < prep.CUTOFF))
+
+
+def aligned_indicators(f: DataFrame, train: DataFrame) -> DataFrame:
+    known = f.join(train.select("colupc").distinct(), "colupc", "left_semi")
+    return E.indicators(known, [E.Categorical("colupc", "prod")], levels_of=train)
 
 
 def standard_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PL.standard_dataset(frame(spark, tables_dir))
+    """The modelling dataset, written together with its design matrix."""
+    return PL.write_standard_dataset(frame(spark, tables_dir), new_scratch_path(spark, "standard-dataset"))
 
 
 def role_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +219,8 @@ def violations_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_pooled_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CP.compare_pooled_models(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+    board = CP.compare_pooled_models(tables.sales(spark, tables_dir), tables.products(spark, tables_dir))
+    return sc.saved_board(board)
 
 
 def absorbed_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,3 +237,31 @@ def absorbed_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = f.withColumns({k: F.coalesce(v, F.lit(0.0)) for k, v in promo.items()})
     fit = absorb.absorb_fit(rows, "logunits", ["logprice", *promo], ["iri_key", "numweek", "colupc"])
     return absorb.fit_frame(fit, spark)
+
+
+# Reference SQL (DuckDB) for the indicator jobs: every level but a column's first; products keep all.
+_F = f"({PREPARED_FRAME_SQL})"
+
+
+def _indicators_sql(prefixes: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT iri_key, week, colupc, '{prefix}_' || {c} AS feature, 1.0::DOUBLE AS value "
+        f"FROM {_F} f WHERE {c} > (SELECT min({c}) FROM {_F} g)"
+        for c, prefix in prefixes.items()
+    )
+
+
+ATTRIBUTE_DUMMIES_SQL = _indicators_sql({
+    "brand": "BRAND", "package": "PKG", "flavorscent": "FLV", "fatcontent": "FAT", "cookingmethod": "CM",
+    "saltsodiumcontent": "SALT", "typeofcut": "CUT",
+})
+PROMO_DUMMIES_SQL = _indicators_sql({"f": "F", "d": "D", "pr": "PR"})
+FIXED_EFFECT_DUMMIES_SQL = f"""
+{_indicators_sql({"iri_key": "STORE", "numweek": "WK"})}
+UNION ALL SELECT iri_key, week, colupc, colupc AS feature, 1.0::DOUBLE AS value FROM {_F} f
+"""
+ALIGNED_DUMMIES_SQL = f"""
+WITH known AS (SELECT DISTINCT colupc FROM {_F} t WHERE week < 1375)
+SELECT iri_key, week, colupc, 'prod_' || colupc AS feature, 1.0::DOUBLE AS value FROM {_F} f
+WHERE colupc IN (FROM known) AND colupc > (SELECT min(colupc) FROM known)
+"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.ingest import PREPARED_FRAME_SQL
-from shelfcast.operators import prepare as prep
 from shelfcast.operators import profile as P
 from shelfcast.operators import quality as Q
+from shelfcast.session import new_scratch_path, stored
 from shelfcast.sources import tables
 from shelfcast.sources.products import RAW_ATTRIBUTE_HEADERS
 from shelfcast.sources.sales import CURRENT_SALES_SQL
@@ -59,8 +59,7 @@ def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = prep.prepare_sales_frame(tables.sales(spark, tables_dir, persist=True), tables.products(spark, tables_dir))
-    return P.category_levels(f, CATEGORICAL)
+    return P.category_levels(tables.prepared_frame(spark, tables_dir), CATEGORICAL)
 
 
 def attribute_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +67,10 @@ def attribute_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.profile_dataset(tables.raw_table(spark, tables_dir, tables.SALES))
+    """The profile of the delivered sales, also written as CSV beside the stored table."""
+    profile = stored(P.profile_dataset(tables.raw_table(spark, tables_dir, tables.SALES)), "profile")
+    P.write_profile_csv(profile, new_scratch_path(spark, "profile-csv"))
+    return profile
 
 
 def ingest_delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

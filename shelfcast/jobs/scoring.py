@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics as mx
 from shelfcast.plans import scoring as sc
+from shelfcast.session import new_scratch_path
 from shelfcast.sources import tables
 from shelfcast.sources.forecasts import CURRENT_FORECASTS_SQL
 from shelfcast.sources.sales import CURRENT_SALES_SQL
@@ -48,10 +49,10 @@ def scored_models(spark: SparkSession, tables_dir: str, extra=None) -> DataFrame
 
 def score_submitted_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric bundle per model, ranked by WMAPE."""
-    return sc.rank_models(scored_models(spark, tables_dir), "wmape").select(
+    return sc.saved_board(sc.rank_models(scored_models(spark, tables_dir), "wmape").select(
         "model", "n_scored", "zero_actuals", "rmse", "r2", "mape", "wmape", "mpe",
         "counterfactual_validity", F.col("rank").cast("int").alias("rank"),
-    )
+    ))
 
 
 def accuracy_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def accuracy_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, tables_dir: str, metric: str = "wmape", top_k: int | None = None) -> DataFrame:
     b = sc.leaderboard(scored_models(spark, tables_dir), metric, top_k)
-    return b.withColumn("rank", F.col("rank").cast("int"))
+    return sc.saved_board(b.withColumn("rank", F.col("rank").cast("int")))
 
 
 def best_per_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +83,8 @@ def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run record of the submitted-forecast comparison (rank by WMAPE)."""
-    return sc.run_record(leaderboard(spark, tables_dir, "wmape"))
+    record = sc.run_record(sc.leaderboard(scored_models(spark, tables_dir)))
+    return sc.write_run_record(record, new_scratch_path(spark, "run-record"))
 
 
 def custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:

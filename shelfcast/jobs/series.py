@@ -10,6 +10,7 @@ from shelfcast.models import forecasters as fc
 from shelfcast.operators import series as S
 from shelfcast.plans import forecasting as fp
 from shelfcast.plans import scoring as sc
+from shelfcast.session import stored
 from shelfcast.sources import tables
 from shelfcast.sources.sales import CURRENT_SALES_SQL
 
@@ -17,13 +18,16 @@ K3 = ["iri_key", "week", "colupc"]
 
 
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The series panel, persisted: forecasters read it for contexts,
-    holdout steps and scoring."""
-    return S.series_panel(tables.sales(spark, tables_dir)).persist()
+    return S.series_panel(tables.sales(spark, tables_dir))
+
+
+def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The series panel, written once: forecasters read it for contexts, holdout steps and scoring."""
+    return stored(panel(spark, tables_dir), "series-panel")
 
 
 def series_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel(spark, tables_dir).select("iri_key", "week", "colupc", "units", "price", "split")
+    return stored_panel(spark, tables_dir).select("iri_key", "week", "colupc", "units", "price", "split")
 
 
 def series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,11 +86,11 @@ def eligible_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.seasonal_naive(panel(spark, tables_dir))
+    return stored(S.seasonal_naive(stored_panel(spark, tables_dir)), "seasonal-naive")
 
 
 def context_mean_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.batch_forecast(panel(spark, tables_dir), fc.ContextMean)
+    return stored(fc.batch_forecast(stored_panel(spark, tables_dir), fc.ContextMean), "context-mean")
 
 
 class ExponentialSmoothing:
@@ -108,28 +112,28 @@ class ExponentialSmoothing:
 
 def batch_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch protocol with a user-style model (exponential smoothing)."""
-    return fc.batch_forecast(panel(spark, tables_dir), ExponentialSmoothing)
+    return fc.batch_forecast(stored_panel(spark, tables_dir), ExponentialSmoothing)
 
 
 def sample_median_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.sample_median_forecast(panel(spark, tables_dir), fc.ContextBootstrap)
+    return fc.sample_median_forecast(stored_panel(spark, tables_dir), fc.ContextBootstrap)
 
 
 def series_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fc.series_regression(panel(spark, tables_dir), fc.Ridge)
+    return fc.series_regression(stored_panel(spark, tables_dir), fc.Ridge)
 
 
 def backtest_seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = panel(spark, tables_dir)
+    p = stored_panel(spark, tables_dir)
     return fp.backtest_forecast(S.seasonal_naive(p), p, "seasonal_naive")
 
 
 def violations_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fp.violations_series(panel(spark, tables_dir), fc.Ridge)
+    return fp.violations_series(stored_panel(spark, tables_dir), fc.Ridge)
 
 
 def compare_forecasters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fp.compare_forecasters(tables.sales(spark, tables_dir))
+    return sc.saved_board(fp.compare_forecasters(tables.sales(spark, tables_dir)))
 
 
 # Reference SQL (DuckDB) for the series jobs.

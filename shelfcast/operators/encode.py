@@ -160,15 +160,25 @@ def encode(df: DataFrame, vocab: Vocabulary) -> DataFrame:
     return out.drop(*[f"_idx_{c.column}" for c in vocab.spec.categoricals])
 
 
-def long_form(encoded: DataFrame, vocab: Vocabulary, keys: Sequence[str] = ("iri_key", "week", "colupc"),
-              indicators_only: bool = False) -> DataFrame:
-    """``(keys..., feature, value)``: one row per nonzero indicator and per continuous feature."""
-    names = F.array(*[F.lit(n) for n in vocab.features])
-    ex = encoded.select(*keys, F.explode("x").alias("_e"))
-    if indicators_only:
-        ex = ex.filter(F.col("_e.idx") >= len(vocab.spec.continuous))
-    return ex.select(*keys, F.element_at(names, F.col("_e.idx") + 1).alias("feature"),
-                     F.col("_e.value").alias("value"))
+def indicators(df: DataFrame, cats: Sequence[Categorical], keep: Sequence[str] = ("iri_key", "week", "colupc"),
+               continuous: Sequence[str] = (), levels_of: DataFrame | None = None) -> DataFrame:
+    """``(keep..., feature, value)``: one row per continuous feature and per indicator of each row.
+
+    An indicator is named by its own level, so all that must be known of the
+    other rows is each column's first level, its minimum: one aggregated row,
+    however many levels there are. ``levels_of`` names other rows to take the
+    first levels from.
+    """
+    cats = [c for c in cats if c.column in df.columns]
+    dropped = [F.min(c.column).alias(c.column) for c in cats if c.drop_first]
+    first = (df if levels_of is None else levels_of).agg(*dropped).first() if dropped else None
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in continuous]
+    for c in cats:
+        level = F.col(c.column)
+        name = level.cast("string") if c.prefix is None else F.concat(F.lit(f"{c.prefix}_"), level.cast("string"))
+        has = level != F.lit(first[c.column]) if c.drop_first else level.isNotNull()
+        entries.append(F.when(has, F.struct(name.alias("feature"), F.lit(1.0).alias("value"))))
+    return df.select(*keep, F.explode(F.array_compact(F.array(*entries))).alias("_e")).select(*keep, "_e.*")
 
 
 def assemble_vector(encoded: DataFrame, vocab: Vocabulary, output: str = "features") -> DataFrame:

@@ -6,8 +6,7 @@ weeks: a missing week shifts everything after it.
 
 Every per-series window here uses the same ``partitionBy(iri_key, colupc)
 .orderBy(week)`` spec, so Spark sorts each series once for all features.
-The current sales table is already hash-partitioned by series, so none of
-these windows adds an exchange after ingest. A series is bounded by the
+The rows are exchanged by series once for all of them. A series is bounded by the
 number of weeks, so a per-series task never grows with the number of rows.
 """
 

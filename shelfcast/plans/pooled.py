@@ -108,14 +108,10 @@ class TreeDemandModel:
         train = self._features(frame.filter(is_train(self.cutoff))).withColumnRenamed(self.label, "_label")
         est = self.estimator.copy()
         est.setFeaturesCol("features").setLabelCol("_label").setPredictionCol("_prediction")
-        # Every tree level is one pass over the cached training rows; with no
-        # more partitions than cores a pass is one wave of tasks. coalesce
-        # never raises the count and moves no data.
         spark = frame.sparkSession
         if est.hasParam("maxMemoryInMB"):
             est.set(est.getParam("maxMemoryInMB"), min(est.getOrDefault("maxMemoryInMB"), tree_memory_mb(spark)))
-        cores = spark.sparkContext.defaultParallelism
-        self.model = est.fit(train.select("features", "_label").coalesce(cores))
+        self.model = est.fit(train.select("features", "_label"))
         return self
 
     def predict(self, frame: DataFrame, out: str = "prediction") -> DataFrame:
@@ -281,15 +277,16 @@ def standard_dataset(frame: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
 
 
 def write_standard_dataset(frame: DataFrame, out_dir: str, spec: E.DesignSpec = E.DESIGN_PRODUCT_EFFECTS,
-                           cutoff: int = CUTOFF, mode: str = "overwrite") -> None:
+                           cutoff: int = CUTOFF, mode: str = "overwrite") -> DataFrame:
     """Write the modelling dataset and its design matrix (long form) side by side.
 
     ``dataset`` holds keys, label, prices, units and split; ``design`` holds
     ``(keys, feature, value)`` for every nonzero entry, both partitioned by
-    split so a fit reads only the training files.
+    split so a fit reads only the training files. Returns the written dataset.
     """
-    vocab = E.build_vocabulary(frame, spec)
-    standard_dataset(frame, cutoff).write.mode(mode).partitionBy("split").parquet(f"{out_dir}/dataset")
-    enc = temporal_split(E.encode(frame, vocab), cutoff)
-    design = E.long_form(enc.select(*KEYS, "x"), vocab).join(enc.select(*KEYS, "split"), on=KEYS)
+    dataset = standard_dataset(frame, cutoff)
+    dataset.write.mode(mode).partitionBy("split").parquet(f"{out_dir}/dataset")
+    design = E.indicators(temporal_split(frame, cutoff), spec.categoricals, [*KEYS, "split"], spec.continuous)
     design.write.mode(mode).partitionBy("split").parquet(f"{out_dir}/design")
+    written = frame.sparkSession.read.schema(dataset.schema).parquet(f"{out_dir}/dataset")
+    return written.select(*dataset.columns)

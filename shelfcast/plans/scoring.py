@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics as mx
+from shelfcast.session import new_scratch_path, stored
 
 SEED = 42
 SERIES = ["iri_key", "colupc"]
@@ -196,6 +197,14 @@ def run_record(
     )
 
 
-def write_run_record(record: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the record as JSON lines; missing values are written as null."""
+def write_run_record(record: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write the record as JSON lines, missing values as null, and return what was written."""
     record.coalesce(1).write.mode(mode).option("ignoreNullFields", False).json(path)
+    return record.sparkSession.read.schema(record.schema).json(path)
+
+
+def saved_board(board: DataFrame) -> DataFrame:
+    """The leaderboard, written together with its run record."""
+    board = stored(board, "leaderboard")
+    write_run_record(run_record(board), new_scratch_path(board.sparkSession, "run-record"))
+    return board

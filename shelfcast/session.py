@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +72,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for a job's own written tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def new_scratch_path(spark: SparkSession, name: str) -> str:
+    """A sub-folder that no other run uses."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read back.
+
+    What reads it more than once computes it once, a lost executor costs no
+    recomputation, and nothing stays cached in the session.
+    """
+    path = new_scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,13 +9,11 @@ compared exactly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.sources.sales import latest_version, lower_case_columns, read_table
+from shelfcast.sources.sales import IngestResult, latest_version, lower_case_columns, read_table
 
 CUTOFF = 1375
 HORIZON = 52
@@ -45,33 +43,22 @@ def in_holdout(week="week", cutoff: int = CUTOFF, horizon: int = HORIZON):
     return (w >= cutoff) & (w <= cutoff + horizon - 1)
 
 
-@dataclass
-class ForecastIngest:
-    current: DataFrame
-    quarantine: DataFrame
-
-    def write(self, out_dir: str, mode: str = "overwrite") -> None:
-        self.current.write.mode(mode).parquet(f"{out_dir}/current")
-        self.quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
-
-
-def current_forecasts_split(raw: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON) -> ForecastIngest:
+def current_forecasts_split(raw: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON) -> IngestResult:
     """Latest submission per key; out-of-holdout rows go to quarantine.
 
     One ``max`` aggregation by key; resubmissions and exact repeats collapse
     in the partial step before the exchange.
     """
     cur = latest_version(raw, FORECAST_KEY, FORECAST_ORDER).select(*FORECAST_COLUMNS)
-    ok = in_holdout("week", cutoff, horizon)
-    quarantine = cur.filter(~ok).withColumn("reason", F.lit("week_outside_holdout"))
-    return ForecastIngest(cur.filter(ok), quarantine)
+    outside = F.when(in_holdout("week", cutoff, horizon), None).otherwise("week_outside_holdout")
+    return IngestResult(cur.withColumn("reason", outside))
 
 
 def current_forecasts(raw: DataFrame, cutoff: int = CUTOFF, horizon: int = HORIZON) -> DataFrame:
     return current_forecasts_split(raw, cutoff, horizon).current
 
 
-def ingest_forecasts(spark: SparkSession, path: str, fmt: str = "parquet") -> ForecastIngest:
+def ingest_forecasts(spark: SparkSession, path: str, fmt: str = "parquet") -> IngestResult:
     return current_forecasts_split(read_forecasts(spark, path, fmt))
 
 

@@ -66,9 +66,14 @@ class ProductDimension:
     products: DataFrame
     duplicates: DataFrame
 
-    def write(self, out_dir: str, mode: str = "overwrite") -> None:
-        self.products.write.mode(mode).parquet(f"{out_dir}/products")
-        self.duplicates.write.mode(mode).parquet(f"{out_dir}/duplicates")
+    def write(self, out_dir: str, mode: str = "overwrite") -> ProductDimension:
+        """Write the dimension and the report of repeated codes, and return what was written."""
+        parts = []
+        for name in ("products", "duplicates"):
+            table = getattr(self, name)
+            table.write.mode(mode).parquet(f"{out_dir}/{name}")
+            parts.append(table.sparkSession.read.schema(table.schema).parquet(f"{out_dir}/{name}"))
+        return ProductDimension(*parts)
 
 
 def _nulls_last(c: str):

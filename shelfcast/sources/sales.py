@@ -152,12 +152,24 @@ def latest_version(df: DataFrame, key: list[str], order: list[str]) -> DataFrame
 
 @dataclass
 class IngestResult:
-    current: DataFrame
-    quarantine: DataFrame
+    """The latest version of every key; ``reason`` says why a row is quarantined (NULL: it is valid)."""
 
-    def write(self, out_dir: str, mode: str = "overwrite") -> None:
-        self.current.write.mode(mode).parquet(f"{out_dir}/current")
-        self.quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
+    versions: DataFrame
+
+    @property
+    def current(self) -> DataFrame:
+        return self.versions.filter(F.col("reason").isNull()).drop("reason")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.versions.filter(F.col("reason").isNotNull())
+
+    def write(self, out_dir: str, mode: str = "overwrite") -> IngestResult:
+        """Write both tables in one pass, as partitions of ``quarantined``, and return what was written."""
+        marked = self.versions.withColumn("quarantined", F.col("reason").isNotNull())
+        marked.write.mode(mode).partitionBy("quarantined").parquet(out_dir)
+        written = self.versions.sparkSession.read.schema(marked.schema).parquet(out_dir)
+        return IngestResult(written.select(*self.versions.columns))
 
 
 def current_sales_split(raw: DataFrame) -> IngestResult:
@@ -170,10 +182,7 @@ def current_sales_split(raw: DataFrame) -> IngestResult:
     over the deduplicated rows.
     """
     cur = latest_version(raw, SALES_KEY, ["load_ts", "units", "price"]).select(*SALES_COLUMNS)
-    cur = cur.withColumn("_reason", invalid_reason())
-    current = cur.filter(F.col("_reason").isNull()).drop("_reason")
-    quarantine = cur.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return IngestResult(current, quarantine)
+    return IngestResult(cur.withColumn("reason", invalid_reason()))
 
 
 def current_sales(raw: DataFrame) -> DataFrame:

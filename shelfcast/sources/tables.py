@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import stored
 from shelfcast.sources.forecasts import current_forecasts, read_forecasts
 from shelfcast.sources.products import product_dimension, read_product_sheet
 from shelfcast.sources.sales import current_sales, read_sales, read_table
@@ -33,23 +34,22 @@ def sales_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sales(spark, table_path(tables_dir, SALES))
 
 
-def sales(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
-    """The current sales table (latest valid version of each key).
+def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current sales table (latest valid version of each key)."""
+    return current_sales(sales_raw(spark, tables_dir))
 
-    ``persist=True`` keeps it (memory, spilling to disk) for jobs that read
-    it several times, so the per-key choice runs once; a lost executor's
-    blocks are recomputed from the deliveries.
-    """
-    df = current_sales(sales_raw(spark, tables_dir))
-    return df.persist() if persist else df
+
+def stored_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current sales table for jobs that read it more than once: the per-key choice runs once."""
+    return stored(sales(spark, tables_dir), "current-sales")
 
 
 def prepared_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The persisted modelling frame (see ``operators.prepare``), for jobs
-    that fit models or aggregate it more than once."""
+    """The modelling frame (see ``operators.prepare``), written once and read back."""
     from shelfcast.operators.prepare import prepare_sales_frame
 
-    return prepare_sales_frame(sales(spark, tables_dir, persist=True), products(spark, tables_dir)).persist()
+    frame = prepare_sales_frame(stored_sales(spark, tables_dir), products(spark, tables_dir))
+    return stored(frame, "prepared-sales")
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,30 +9,31 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import lenient_number
 from shelfcast.jobs import ingest, streaming
 from shelfcast.models import forecasters
+from shelfcast.sources import products, sales
 from shelfcast.sources.sales import MissingColumnError
 from shelfcast.streaming import upsert as U
 
 
 def test_two_streams_into_one_table_lose_nothing(spark, small_tables_dir, tmp_path):
-    sales = spark.read.parquet(f"{small_tables_dir}/pos_weekly.parquet")
+    delivered = spark.read.parquet(f"{small_tables_dir}/pos_weekly.parquet")
     up = U.sales_upsert(str(tmp_path / "table"))
     for half in (0, 1):
         inbox = str(tmp_path / f"inbox{half}")
-        sales.filter(F.pmod(F.xxhash64("IRI_KEY", "COLUPC"), F.lit(2)) == half).write.parquet(inbox)
+        delivered.filter(F.pmod(F.xxhash64("IRI_KEY", "COLUPC"), F.lit(2)) == half).write.parquet(inbox)
         U.upsert_folder(spark, inbox, up, str(tmp_path / f"checkpoint{half}"))
-    assert up.table(spark).count() == sales.select("IRI_KEY", "WEEK", "COLUPC").distinct().count()
+    assert up.table(spark).count() == delivered.select("IRI_KEY", "WEEK", "COLUPC").distinct().count()
 
 
 def test_a_table_of_several_files_is_streamed(spark, small_tables_dir, tmp_path):
-    sales = spark.read.parquet(f"{small_tables_dir}/pos_weekly.parquet")
-    sales.repartition(5).write.parquet(str(tmp_path / "pos_weekly.parquet"))
+    delivered = spark.read.parquet(f"{small_tables_dir}/pos_weekly.parquet")
+    delivered.repartition(5).write.parquet(str(tmp_path / "pos_weekly.parquet"))
     got = streaming.upsert_pos_deliveries(spark, str(tmp_path))
     assert got.count() == ingest.ingest_pos_weekly(spark, small_tables_dir).count()
 
 
 def test_a_missing_column_is_named(spark, small_tables_dir, tmp_path):
-    sales = spark.read.parquet(f"{small_tables_dir}/pos_weekly.parquet")
-    sales.drop("PRICE").write.parquet(str(tmp_path / "pos_weekly.parquet"))
+    delivered = spark.read.parquet(f"{small_tables_dir}/pos_weekly.parquet")
+    delivered.drop("PRICE").write.parquet(str(tmp_path / "pos_weekly.parquet"))
     os.symlink(f"{small_tables_dir}/product_attrs.parquet", tmp_path / "product_attrs.parquet")
     for job in (ingest.ingest_pos_weekly, ingest.prepare_sales_frame, streaming.upsert_pos_deliveries):
         with pytest.raises(MissingColumnError, match="price"):
@@ -54,3 +55,23 @@ def test_a_series_that_fails_fails_alone():
 
     paths, status = forecasters._by_series(forecast, 3)
     assert status == ["ok", "failed: ValueError", "ok"] and paths[1] is None and paths[2][0] == 3.0
+
+
+def test_written_deliveries_keep_current_and_quarantined_rows(spark, small_tables_dir, tmp_path):
+    found = sales.ingest_pos_weekly(spark, f"{small_tables_dir}/pos_weekly.parquet")
+    written = found.write(str(tmp_path / "sales"))
+    for part in ("current", "quarantine"):
+        want, got = getattr(found, part), getattr(written, part)
+        assert want.count() > 0 and want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+    assert {r.reason for r in written.quarantine.collect()} <= {
+        "units_null", "units_negative", "price_null", "price_nan", "price_not_positive"}
+    files = spark.read.parquet(str(tmp_path / "sales" / "quarantined=true"))
+    assert files.count() == found.quarantine.count()
+
+
+def test_repeated_product_codes_are_reported(spark, tmp_path):
+    rows = [("1 ", "A"), ("1", "B"), ("1", "B"), ("2", "C")]
+    sheet = spark.createDataFrame(rows, "UPC string, L5 string")
+    written = products.product_dimension_split(sheet).write(str(tmp_path))
+    assert {(r.colupc, r.brand) for r in written.products.collect()} == {("1", "A"), ("2", "C")}
+    assert [(r.colupc, r.brand, r.copies) for r in written.duplicates.collect()] == [("1", "B", 2)]

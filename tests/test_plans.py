@@ -24,20 +24,24 @@ def test_no_python_in_relational_jobs(spark, small_tables_dir, job):
 
 
 def test_filters_reach_the_scan(spark, small_tables_dir, capsys):
-    # a persisted copy of the sales table would answer the query instead of the scan
-    spark.catalog.clearCache()
     JI.price_scenario(spark, small_tables_dir).explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(week,1375)" in line for line in pushed)
 
 
-def test_series_windows_add_no_exchange_after_ingest(spark, small_tables_dir):
-    plan = JSE.supervised_rows(spark, small_tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+def test_series_windows_share_one_exchange(spark, small_tables_dir):
     physical = _plan(JSE.supervised_rows(spark, small_tables_dir))
-    # the only exchanges are the ingest partitioning by series (shown once per cached copy)
-    exchanges = [line for line in physical.splitlines() if "Exchange" in line]
-    assert exchanges and all("hashpartitioning(iri_key" in e and "colupc" in e for e in exchanges)
-    assert "Window" in plan
+    exchanges = [line.split("hashpartitioning(")[1] for line in physical.splitlines() if "Exchange" in line]
+    by_week = ["week" in e.split("),")[0] for e in exchanges]
+    assert by_week.count(True) == 1, "the choice of each key's current version"
+    assert by_week.count(False) == 1, "all windows of a series"
+
+
+def test_no_table_stays_cached(spark, small_tables_dir):
+    spark.catalog.clearCache()
+    for job in (JI.prepare_sales_frame, JM.market_shares, JSE.seasonal_naive, JS.leaderboard):
+        job(spark, small_tables_dir).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_no_unpartitioned_window_over_rows(spark, small_tables_dir):

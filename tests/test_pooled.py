@@ -11,6 +11,7 @@ from shelfcast.jobs import pooled as J
 from shelfcast.models import lstsq
 from shelfcast.operators import encode as E
 from shelfcast.plans import pooled as PL
+from tests.conftest import assert_same_rows
 
 KEYS = ["iri_key", "week", "colupc"]
 
@@ -37,6 +38,26 @@ def test_dummies_follow_indicator_rule(spark, frame):
     assert (lf.value == 1.0).all()
 
 
+@pytest.mark.parametrize("job,sql", [
+    (J.attribute_dummies, J.ATTRIBUTE_DUMMIES_SQL),
+    (J.promo_dummies, J.PROMO_DUMMIES_SQL),
+    (J.fixed_effect_dummies, J.FIXED_EFFECT_DUMMIES_SQL),
+    (J.aligned_dummies, J.ALIGNED_DUMMIES_SQL),
+])
+def test_indicator_jobs_equal_reference_sql(spark, tables_dir, duck, job, sql):
+    assert_same_rows(job(spark, tables_dir), sql, duck)
+
+
+def test_indicators_take_any_number_of_products(spark):
+    # made up for the test: 100,000 products, half of them sold in training only
+    df = spark.range(100_000).selectExpr("id % 7 AS iri_key", "IF(id % 2 = 0, 1300, 1400) AS week",
+                                         "lpad(id, 6, '0') AS colupc")
+    assert J._dummies(df, [E.PRODUCT_DUMMY]).select("feature").distinct().count() == 100_000
+    assert J._dummies(df, [E.Categorical("colupc", "prod")]).filter("feature = 'prod_000000'").isEmpty()
+    aligned = J.aligned_indicators(df, df.filter("week < 1375"))
+    assert aligned.count() == 49_999 and aligned.filter("week >= 1375").isEmpty()
+
+
 def _dense(design: pd.DataFrame, features: list[str]):
     keys = design[KEYS].drop_duplicates().reset_index(drop=True)
     keys["_r"] = np.arange(len(keys))
