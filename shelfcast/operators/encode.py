@@ -6,12 +6,11 @@ value in the column's own type (numbers numerically, text by code point);
 level. The first level is dropped unless the column keeps all levels; a
 NULL or dropped level gets no indicator.
 
-The vocabulary is small (one entry per kept level), so it is collected once,
-checked against ``max_levels`` and broadcast back for the lookup; the
-sales rows never leave their partitions. Each encoded row carries its
+``indicators`` gives the long form for any number of levels. Model fits need
+numbered features: their vocabulary (one entry per kept level) is collected
+once, checked against ``max_levels`` and broadcast back for the lookup. Each encoded row carries its
 features as ``x: array<struct<idx:int, value:double>>`` (the nonzero
-entries of a sparse row), which the least-squares solver and the long-form
-outputs both read; ``assemble_vector`` gives MLlib estimators the same
+entries of a sparse row), which the least-squares solver reads; ``assemble_vector`` gives MLlib estimators the same
 design as a sparse ``Vector``.
 """
 
