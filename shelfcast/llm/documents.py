@@ -55,6 +55,32 @@ def sampled_texts(docs: DataFrame, keys: DataFrame, key: str, text: str, rows: i
     return docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), key)
 
 
+def even_level(sizes: Sequence[int], rows: int) -> float:
+    """The most rows that each group may give so that all together give ``rows``; small groups give all."""
+    left = sorted(sizes)
+    while left and left[0] * len(left) <= rows:
+        rows -= left.pop(0)
+    return rows / len(left) if left else float("inf")
+
+
+def balanced_texts(
+    docs: DataFrame, keys: DataFrame, groups: list[str], key: str, text: str, rows: int
+) -> DataFrame:
+    """The texts of about ``rows`` rows of ``keys``, drawn evenly from its ``groups``.
+
+    Groups smaller than an even share are taken whole. ``weight`` is the
+    number of rows that each drawn one stands for. Rows are drawn by a hash of
+    the key: the same ones whatever the partitioning.
+    """
+    keys = keys.dropDuplicates([key])
+    sizes = keys.groupBy(*groups).agg(F.count("*").alias("_size"))
+    level = even_level([r["_size"] for r in sizes.collect()], rows)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.col(key)), 11) / F.lit(float(1 << 53))
+    weight = F.greatest(F.lit(1.0), F.col("_size") / F.lit(level))
+    chosen = keys.join(F.broadcast(sizes), groups).select(key, *groups, weight.alias("weight")).filter(drawn * F.col("weight") < 1)
+    return docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), key)
+
+
 def with_keys(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi", broadcast_rows: int = 2_000_000) -> DataFrame:
     """Rows of ``df`` whose key is among ``keys`` (or not, with ``left_anti``).
 

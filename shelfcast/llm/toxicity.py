@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import sampled_texts, text_function
+from shelfcast.llm.documents import balanced_texts, text_function
 
 BINS = 1 << 18
 # positions of the four characters, and the discount of their gaps
@@ -82,14 +82,14 @@ class ToxicityModel(NamedTuple):
 
 
 def labelled_words(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Words of at least five documents, with the numbers of toxic and of other documents that hold them."""
+    """Words of at least three documents, with the numbers of toxic and of other documents that hold them."""
     seen, bad = Counter(), Counter()
     for text, t in zip(texts, toxic):
         words = {w.rstrip(".,;:!?|") for w in text.lower().split()}
         seen.update(words)
         if t:
             bad.update(words)
-    words = sorted(w for w, n in seen.items() if w and n > 4)
+    words = sorted(w for w, n in seen.items() if w and n > 2)
     inside = np.array([bad[w] for w in words], dtype=float)
     return words, inside, np.array([seen[w] for w in words]) - inside
 
@@ -175,24 +175,31 @@ def document_features(margins: np.ndarray) -> list[float]:
     return [top[0], top[1:3].mean(), top[3:].mean(), np.log1p(above), above / max(20, len(margins))]
 
 
-def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 30) -> np.ndarray:
-    """Logistic regression; the last coefficient is the intercept."""
+def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 0.1, steps: int = 30) -> np.ndarray:
+    """Logistic regression on weighted rows; the last coefficient is the intercept."""
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
     ridge = np.diag([penalty] * (x.shape[1] - 1) + [1e-6])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (weight * (y - p)) - ridge @ w)
     return w
 
 
 def train(
-    texts: list[str], toxic: np.ndarray, told: int = 200, common: int = 60, penalty: float = 1.0, seed: int = 7
+    texts: list[str],
+    toxic: np.ndarray,
+    weight: np.ndarray,
+    told: int = 300,
+    common: int = 100,
+    penalty: float = 1.0,
+    seed: int = 7,
 ) -> ToxicityModel:
     """Fit on labelled documents: the machine on one part, the calibration on the others.
 
     Landmarks are the ``told`` words that tell toxic documents from others
-    best and the ``common`` most frequent ones.
+    best and the ``common`` most frequent ones. ``weight`` is how many
+    documents each one stands for, so scores follow the true share of toxic ones.
     """
     part = np.random.default_rng(seed).random(len(texts)) < 0.6
     if len(set(toxic[part])) < 2 or len(set(toxic[~part])) < 2:
@@ -216,23 +223,32 @@ def train(
     others = [t for t, p in zip(texts, rest) if p]
     parts = (model.margins(others[k : k + 100]) for k in range(0, len(others), 100))
     seen = np.array([document_features(m) for part in parts for m in part])
-    fitted = logistic(seen, toxic[rest].astype(float))
+    fitted = logistic(seen, toxic[rest].astype(float), weight[rest])
     return model._replace(slopes=fitted[:-1], offset=float(fitted[-1]))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, learn: Column, rows: int = 6000, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    labels: DataFrame,
+    learn: Column,
+    rows: int = 8000,
+    key: str = "doc_id",
+    text: str = "text",
+    lang: str = "lang",
 ) -> ToxicityModel | None:
-    """Fit on at most ``rows`` labelled documents where ``learn`` holds; None without both kinds.
+    """Fit on about ``rows`` labelled documents where ``learn`` holds; None without both kinds.
 
-    ``labels`` holds ``key`` and ``toxic`` (1 or 0). Only texts enter the model.
+    ``labels`` holds ``key`` and ``toxic`` (1 or 0). Documents are drawn per
+    label and language, so the few toxic ones of a language all take part.
+    Only texts enter the model.
     """
     known = labels.filter(learn & F.col("toxic").isNotNull()).select(key, "toxic")
-    found = sampled_texts(docs, known, key, text, rows).select("text", "toxic").toPandas()
+    placed = known.join(docs.select(key, F.coalesce(F.col(lang), F.lit("")).alias("lang")), key)
+    found = balanced_texts(docs, placed, ["toxic", "lang"], key, text, rows).select("text", "toxic", "weight").toPandas()
     toxic = found["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return None
-    return train(found["text"].tolist(), toxic)
+    return train(found["text"].tolist(), toxic, found["weight"].to_numpy())
 
 
 def score_texts(
