@@ -34,6 +34,7 @@ CHAR_ESCAPED = re.compile(r"(?<![!-\[\]-~])(?:[!-\[\]-~]*\\(?:u[0-9A-Fa-f]{4}|x[
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}(?![A-Za-z0-9+/=_-])")
 URL_PART = re.compile(r"%([0-9A-Fa-f]{2})")
 CHAR_PART = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
+LOW_HALF = re.compile(r"\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})")
 
 
 class Span(NamedTuple):
@@ -107,9 +108,14 @@ def unescape_chars(text: str, at: list[tuple[int, int]]) -> Layer | None:
     chars, spots, k = [], [], 0
     while k < len(text):
         if m := CHAR_PART.match(text, k):
-            chars.append(chr(int(m[1] or m[2], 16)))
-            spots.append((at[k][0], at[m.end() - 1][1]))
-            k = m.end()
+            code, end = int(m[1] or m[2], 16), m.end()
+            if 0xD800 <= code < 0xE000:  # two escapes make one character; half of one is no character
+                low = LOW_HALF.match(text, end) if code < 0xDC00 else None
+                code = 0x10000 + ((code - 0xD800) << 10) + int(low[1], 16) - 0xDC00 if low else 0xFFFD
+                end = low.end() if low else end
+            chars.append(chr(code))
+            spots.append((at[k][0], at[end - 1][1]))
+            k = end
         else:
             chars.append(text[k])
             spots.append(at[k])

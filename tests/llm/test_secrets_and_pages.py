@@ -28,6 +28,15 @@ def test_nested_encodings_are_unwrapped_to_their_place():
         assert 4 <= every[0].start < every[0].end <= 4 + len(hidden)
 
 
+def test_escaped_characters_of_two_halves():
+    for halves, char in ((r"\ud83d\ude00", "\U0001f600"), (r"\ud83d", "\ufffd"), (r"\ude00\ud83d", "\ufffd\ufffd")):
+        text = rf"https://x.org/?q={halves}%20sale&token%3Dabcdef123456"
+        spots = [(k, k + 1) for k in range(len(text))]
+        layer = secrets.unescape_chars(text, spots)
+        assert layer.text == text.replace(halves, char) and layer.at[17 + len(char)][0] == 17 + len(halves)
+        assert [text[s.start : s.end] for s in secrets.hidden_spans(text)] == ["token%3Dabcdef123456"]
+
+
 def test_masking_keeps_columns_and_nulls(frame):
     docs = frame([f"a {SECRET}", None, ""])
     rows = secrets.mask_secrets(docs).orderBy("doc_id").collect()
