@@ -15,6 +15,8 @@ import binascii
 import hashlib
 import re
 import zlib
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,6 +37,8 @@ BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16
 URL_PART = re.compile(r"%([0-9A-Fa-f]{2})")
 CHAR_PART = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 LOW_HALF = re.compile(r"\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})")
+NOT_UTF8 = re.compile("[\udc80-\udcff]")  # how Python marks such bytes
+PIECE, OVERLAP = 1 << 24, 1 << 20  # bytes of compressed content that are searched at a time, and again with the next
 
 
 class Span(NamedTuple):
@@ -43,11 +47,21 @@ class Span(NamedTuple):
     kind: str
 
 
+class Whole:
+    """Places of compressed characters: none has its own, so each lies at the whole ``span``."""
+
+    def __init__(self, span: tuple[int, int]):
+        self.span = span
+
+    def __getitem__(self, k: int | slice) -> tuple[int, int] | Whole:
+        return self if isinstance(k, slice) else self.span
+
+
 class Layer(NamedTuple):
     """A decoded text; ``at`` gives each character's (start, end) in the original text."""
 
     text: str
-    at: list[tuple[int, int]]
+    at: list[tuple[int, int]] | Whole
 
 
 def plain_spans(text: str) -> list[Span]:
@@ -63,33 +77,63 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
-def inflate(data: bytes, most: int) -> bytes | None:
-    """The bytes inside gzip or zlib data (nothing beyond ``most``, which guards against bombs)."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
-    try:
-        return zlib.decompressobj(wbits=47).decompress(data, most)
-    except zlib.error:
-        return None
+def is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0)
 
 
-def utf8_layer(data: bytes, spots: list[tuple[int, int]]) -> Layer | None:
-    """Decode bytes whose origins are ``spots``, one per byte; None if they are not text."""
+def inflated(chunks: Iterator[bytes], most: int) -> Iterator[bytes]:
+    """The bytes inside gzip or zlib data, at most ``most`` at a time, up to its end or first damage."""
+    engine = zlib.decompressobj(wbits=47)
     try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    if any(ord(c) < 32 and c not in "\t\n\r" for c in text):
-        return None
-    at, k = [], 0
-    for c in text:
-        n = len(c.encode("utf-8"))
-        at.append((spots[k][0], spots[k + n - 1][1]))
-        k += n
-    return Layer(text, at)
-
-
-def unescape_url(text: str, at: list[tuple[int, int]]) -> Layer | None:
+        for data in chunks:
+            while data:
+                if out := engine.decompress(data, most):
+                    yield out
+                data = engine.unconsumed_tail
+                if engine.eof:  # more compressed data may follow
+                    data = engine.unused_data
+                    if not is_compressed(data):
+                        return
+                    engine = zlib.decompressobj(wbits=47)
+        if out := engine.flush():
+            yield out
+    except zlib.error:
+        return
+
+
+def unpacked(data: bytes, piece: int = PIECE, overlap: int = OVERLAP) -> Iterator[bytes]:
+    """What ``data`` holds once no compression is left, in overlapping pieces, so its size does not matter."""
+    head, rest, seen = data, iter(()), set()
+    while is_compressed(head) and (state := hashlib.sha256(head).digest()) not in seen:
+        seen.add(state)  # data that unfolds to itself ends here
+        inner = inflated(chain([head], rest), piece)
+        if not (first := next(inner, b"")):
+            break
+        second = next(inner, None)
+        head, rest = first, iter(()) if second is None else chain([second], inner)
+    held = b""
+    for chunk in chain([head], rest):
+        held += chunk
+        while len(held) > piece:
+            yield held[:piece]
+            held = held[piece - overlap :]
+    yield held
+
+
+def utf8_layer(data: bytes, spots: list[tuple[int, int]] | Whole) -> Layer:
+    """Decode bytes whose origins are ``spots``, one per byte. One that is not UTF-8 becomes a replacement character."""
+    text = data.decode("utf-8", "surrogateescape")
+    at = spots
+    if not isinstance(spots, Whole):
+        at, k = [], 0
+        for c in text:
+            n = 1 if "\udc80" <= c <= "\udcff" else len(c.encode("utf-8"))
+            at.append((spots[k][0], spots[k + n - 1][1]))
+            k += n
+    return Layer(NOT_UTF8.sub("\ufffd", text), at)
+
+
+def unescape_url(text: str, at: list[tuple[int, int]] | Whole) -> Layer:
     data, spots, k = bytearray(), [], 0
     while k < len(text):
         if m := URL_PART.match(text, k):
@@ -104,7 +148,7 @@ def unescape_url(text: str, at: list[tuple[int, int]]) -> Layer | None:
     return utf8_layer(bytes(data), spots)
 
 
-def unescape_chars(text: str, at: list[tuple[int, int]]) -> Layer | None:
+def unescape_chars(text: str, at: list[tuple[int, int]] | Whole) -> Layer:
     chars, spots, k = [], [], 0
     while k < len(text):
         if m := CHAR_PART.match(text, k):
@@ -123,49 +167,57 @@ def unescape_chars(text: str, at: list[tuple[int, int]]) -> Layer | None:
     return Layer("".join(chars), spots)
 
 
-def decode_base64(text: str, at: list[tuple[int, int]], most: int) -> Layer | None:
+def decode_base64(text: str, at: list[tuple[int, int]] | Whole) -> Iterator[Layer]:
     body = text.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
-        return None
+        return
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return None
-    inner = inflate(data, most)
-    if inner is not None:  # a compressed byte has no place of its own
-        return utf8_layer(inner, [(at[0][0], at[-1][1])] * len(inner))
-    last = len(body) - 1
-    return utf8_layer(data, [(at[i * 4 // 3][0], at[min(last, i * 4 // 3 + 1)][1]) for i in range(len(data))])
+        return
+    if is_compressed(data):
+        for piece in unpacked(data):
+            yield utf8_layer(piece, Whole((at[0][0], at[-1][1])))
+    else:
+        last = len(body) - 1
+        yield utf8_layer(data, [(at[i * 4 // 3][0], at[min(last, i * 4 // 3 + 1)][1]) for i in range(len(data))])
 
 
-def decoded_parts(text: str, at: list[tuple[int, int]] | None, most: int) -> list[Layer]:
+def decoded_parts(text: str, at: list[tuple[int, int]] | Whole | None) -> Iterator[Layer]:
     """Every part of ``text`` that decodes to another text."""
-    layers = []
     spots = lambda m: at[m.start() : m.end()] if at else [(i, i + 1) for i in range(m.start(), m.end())]
     if "%" in text:
-        layers += [unescape_url(m[0], spots(m)) for m in URL_ESCAPED.finditer(text) if URL_PART.search(m[0])]
+        for m in URL_ESCAPED.finditer(text):
+            yield unescape_url(m[0], spots(m))
     if "\\" in text:
-        layers += [unescape_chars(m[0], spots(m)) for m in CHAR_ESCAPED.finditer(text)]
-    layers += [decode_base64(m[0], spots(m), most) for m in BASE64.finditer(text)]
-    return [x for x in layers if x]
+        for m in CHAR_ESCAPED.finditer(text):
+            yield unescape_chars(m[0], spots(m))
+    for m in BASE64.finditer(text):
+        yield from decode_base64(m[0], spots(m))
 
 
-def hidden_spans(text: str, most: int = 1 << 24) -> list[Span]:
+def hidden_spans(text: str) -> list[Span]:
     """Secrets inside encoded parts, at the characters of ``text`` that encode them.
 
     Layers are unwrapped until no new one appears; one that was seen at the
     same place before is not opened again, so encodings that decode to
-    themselves end. ``most`` bytes is what one compressed part may unfold to.
+    themselves end. Only the layers around the current one are held.
     """
-    work, seen, found = decoded_parts(text, None, most), set(), set()
+    work, seen, found = [decoded_parts(text, None)], set(), set()
     while work:
-        layer = work.pop()
-        if not layer.text or (state := (layer.at[0][0], layer.at[-1][1], layer.text)) in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text:
+            continue
+        state = (layer.at[0][0], layer.at[-1][1], hashlib.sha256(layer.text.encode("utf-8")).digest())
+        if state in seen:
             continue
         seen.add(state)
         for s in plain_spans(layer.text):
             found.add(Span(layer.at[s.start][0], layer.at[s.end - 1][1], s.kind))
-        work += decoded_parts(layer.text, layer.at, most)
+        work.append(decoded_parts(layer.text, layer.at))
     return in_order(list(found))
 
 

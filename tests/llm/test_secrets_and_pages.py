@@ -37,6 +37,21 @@ def test_escaped_characters_of_two_halves():
         assert [text[s.start : s.end] for s in secrets.hidden_spans(text)] == ["token%3Dabcdef123456"]
 
 
+def test_parts_that_are_not_clean_text_are_searched_too():
+    text = "https://x.org/?name=caf%E9%00&token%3Dabcdef123456"
+    assert [text[s.start : s.end] for s in secrets.hidden_spans(text)] == ["token%3Dabcdef123456"]
+    late = b"filler, " * (secrets.PIECE // 8) + SECRET.encode()
+    for data in (gzip.compress(gzip.compress(SECRET.encode())), gzip.compress(late), gzip.compress(gzip.compress(late)), gzip.compress(b"a") + gzip.compress(SECRET.encode())):
+        hidden = base64.b64encode(data).decode()
+        assert secrets.hidden_spans(f"see {hidden} there") == [(4, 4 + len(hidden), "assign")]
+
+
+def test_pieces_of_compressed_data_overlap():
+    data = bytes(range(256)) * 40
+    pieces = list(secrets.unpacked(gzip.compress(gzip.compress(data)), 1000, 100))
+    assert b"".join([pieces[0], *[p[100:] for p in pieces[1:]]]) == data and max(map(len, pieces)) <= 1000
+
+
 def test_masking_keeps_columns_and_nulls(frame):
     docs = frame([f"a {SECRET}", None, ""])
     rows = secrets.mask_secrets(docs).orderBy("doc_id").collect()
