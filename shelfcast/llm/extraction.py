@@ -4,7 +4,8 @@ Every paragraph passes points for its length and commas to the elements
 around it; a container's points are discounted by the share of its text that
 sits in links. The best container is kept with those siblings that score as
 article text too. Menus, adverts and other page furniture never score and
-never appear in the result.
+never appear in the result. Names and forms only hint at furniture: an element
+that holds the page's own text stays, whatever it is called.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ ENDS = {
 # elements that such an end never reaches beyond
 SCOPES = frozenset("body table ul ol dl td th div section article main".split())
 
-FURNITURE_TAGS = frozenset("nav aside footer form button input select menu dialog head".split())
+FURNITURE_TAGS = frozenset("nav aside footer button input select menu dialog head".split())
 # words of class, id and role attributes that mark page furniture
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner nav navbar "
@@ -48,32 +49,86 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("children", "furniture", "links", "parent", "points", "size", "tag")
+    __slots__ = ("children", "furniture", "hinted", "links", "parent", "points", "size", "tag")
 
-    def __init__(self, tag: str, parent: Element | None, furniture: bool):
+    def __init__(self, tag: str, parent: Element | None, furniture: bool = False, hinted: bool = False):
         self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.hinted = hinted  # only its names, or being a form, speak for furniture
         self.children: list[Element | str] = []
         self.points = 0.0
         self.size = self.links = 0  # characters of text, and those inside links
 
 
-def is_furniture(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.furniture or tag in FURNITURE_TAGS:
-        return True
+def is_furniture(tag: str, parent: Element | None) -> bool:
     if tag == "header":  # a heading block inside an article belongs to it
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+    return tag in FURNITURE_TAGS
+
+
+def hints_at_furniture(tag: str, attributes: str) -> bool:
+    if tag == "form":
+        return True
+    if tag in ("html", "body", "main") or "=" not in attributes:
         return False
     return any(
         w.lower() in FURNITURE_WORDS for m in NAMES.finditer(attributes) for w in WORD.findall(m[1] or m[2] or m[3] or "")
     )
 
 
+class Area:
+    """The text of a hinted element (or the page) outside the hinted elements within it."""
+
+    __slots__ = ("article", "element", "holds_article", "in_article", "open", "outer", "shown", "total")
+
+    def __init__(self, element: Element, outer: Area | None, in_article: bool):
+        self.element, self.outer, self.in_article = element, outer, in_article
+        self.shown = self.total = 0  # characters outside links; total has those of inner areas too
+        self.article = self.holds_article = False
+        self.open = outer is None
+
+    def is_wrapper(self) -> bool:
+        """Whether the text around it is too little to be what the page is about."""
+        around = self.outer
+        if self.holds_article and not around.article and self.total > around.shown:
+            return True
+        most = 2 * self.total > around.total and self.total > 5 * around.shown
+        return most and (self.in_article or not around.article)
+
+
+def open_wrappers(root: Element) -> None:
+    """Keep hinted elements that hold the page's own text; all others are furniture."""
+    areas = [Area(root, None, False)]
+    stack = [(root, areas[0], False, False)]
+    while stack:
+        node, area, in_article, in_link = stack.pop()
+        for child in node.children:
+            if isinstance(child, str):
+                area.shown += 0 if in_link else len(child.strip())
+            elif child.furniture:
+                continue
+            elif child.hinted and child.tag != "article":
+                areas.append(Area(child, area, in_article))
+                stack.append((child, areas[-1], False, in_link or child.tag == "a"))
+            else:
+                article = child.tag == "main" or (child.tag == "article" and not child.hinted)
+                area.article |= article
+                stack.append((child, area, in_article or article, in_link or child.tag == "a"))
+    for area in reversed(areas):
+        area.total += area.shown
+        area.holds_article |= area.article
+        if area.outer:
+            area.outer.total += area.total
+            area.outer.holds_article |= area.holds_article
+    for area in areas[1:]:
+        area.open = area.outer.open and area.is_wrapper()
+        area.element.furniture = not area.open
+
+
 def parse(page: str) -> Element:
     """The element tree of a page, with unclosed paragraphs, items and cells ended where HTML ends them."""
-    root = at = Element("html", None, False)
+    root = at = Element("html", None)
     done, end = 0, len(page)
     while done < end:
         m = TOKEN.search(page, done)
@@ -105,7 +160,7 @@ def parse(page: str) -> Element:
             node = node.parent
         if node.tag in closes and node.parent:
             at = node.parent
-        child = Element(tag, at, is_furniture(tag, m[3], at))
+        child = Element(tag, at, is_furniture(tag, at), hints_at_furniture(tag, m[3]))
         at.children.append(child)
         if tag not in VOID and not m[3].endswith("/"):
             at = child
@@ -156,6 +211,7 @@ def blocks(top: Element) -> list[tuple[Element, str, int]]:
 def main_text(page: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has no text of its own."""
     root = parse(page)
+    open_wrappers(root)
     found = blocks(root)
     scored: dict[int, Element] = {}
     for owner, text, in_links in found:

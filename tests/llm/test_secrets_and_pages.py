@@ -69,3 +69,15 @@ def test_the_article_is_kept_whole_and_furniture_left_out(spark):
     found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     texts = {r.page_id: r.text for r in found.collect()}
     assert texts == {1: "Cats & dogs\nFirst, with blanks.\nShort line bold", 2: "", 3: "just text"}
+
+
+def test_wrappers_named_like_furniture_keep_their_text():
+    story = "<p>Cats sleep long, dogs bark, and birds sing in the old garden.</p>" * 3
+    comments = '<div class="comments"><p>Nice, really, very nice.</p><article class="comment">Thanks, all of you.</article></div>'
+    lines = "\n".join(["Cats sleep long, dogs bark, and birds sing in the old garden."] * 3)
+    for wrapper in ("<form action=/>", '<div class="has-sidebar">', '<div class="content-with-comments">', '<form><div id="page-with-menu">'):
+        for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+            page = f'<body>{wrapper}<div class="sidebar">Buy, buy, now</div>{inner}{comments}</div></form><p>Imprint</p></body>'
+            assert extraction.main_text(page) == lines
+    related = f'<section class="related"><article>{story}</article></section>'
+    assert extraction.main_text(f"<article>{story}</article>{related}{comments * 9}") == lines
