@@ -17,12 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 6
+DAY_OR_MONTH_FIRST = r"\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}"
+NATIONAL = "|".join([
+    r"(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])\d{3}[ .-]\d{4}(?!\d|-\d)",  # (415) 555-0134
+    r"0[1-9](?:[ .-]\d{2}){4}(?!\d|[.-]\d)",  # 01 23 45 67 89
+    r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{3,8}(?:[ -]\d{1,5})?(?!\d|[ -]\d{4})",  # 030 1234567
+    r"[6-9]\d{2}(?: \d{3} (?!000)\d{3}| \d{2} \d{2} \d{2})(?! ?\d)",  # 612 34 56 78
+])
+# + and the country's code, which a pseudonym keeps
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 # one alternative per kind, longest first; a match's kind is told from its form
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "date": r"(?<!\d)\d{4}-\d{2}-\d{2}(?!\d)",
-    "phone": r"(?<![\d+])\+1[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}(?!\d)",
+    "written date": rf"(?<![\d./-]){DAY_OR_MONTH_FIRST}(?!\d|[./-]\d)",
+    "phone": r"(?<![\d+])\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    "foreign phone": r"(?<![\d+])\+[2-9](?:[ ./-]?[()]?[ ]?\d){7,14}(?!\d)",
+    "national phone": rf"(?<![\d+.,/-])(?<![\d+] )(?:{NATIONAL})",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
 }
@@ -74,8 +86,10 @@ def permuted(value: Column, key: str, invert: bool = False) -> Column:
     return F.concat(bound[0]["a"], bound[0]["b"])
 
 
-def numbers_permuted(value: Column, size: int, key: str) -> Column:
-    """Permutation of 0 .. size-1: Feistel on two halves of bits, walked on until the result is in range."""
+def numbers_permuted(
+    value: Column, size: int, key: str, allowed: Callable[[Column], Column] = lambda n: F.lit(True), steps: int = 200
+) -> Column:
+    """Permutation of the ``allowed`` ones of 0 .. size-1: Feistel on two halves of bits, walked on until one is met."""
     bits = (size - 1).bit_length() + 1 & ~1
     half, mask = bits // 2, (1 << bits // 2) - 1
 
@@ -89,12 +103,45 @@ def numbers_permuted(value: Column, size: int, key: str) -> Column:
         return F.shiftleft(halves[0]["a"], half) + halves[0]["b"]
 
     walk = F.aggregate(
-        F.sequence(F.lit(1), F.lit(200)), F.lit(-1).cast("long"),
-        lambda at, step: F.when((at >= 0) & (at < size), at).otherwise(once(F.when(step == 1, value.cast("long")).otherwise(at))),
+        F.sequence(F.lit(1), F.lit(steps)), F.lit(-1).cast("long"),
+        lambda at, step: F.when((at >= 0) & (at < size) & allowed(at), at).otherwise(once(F.when(step == 1, value.cast("long")).otherwise(at))),
     )
     return walk
 
 
+def written_date(value: Column, key: str) -> Column:
+    """Another date in the same form, or the value itself if it is none.
+
+    The day comes first unless only the other order gives a date. Forms are
+    kept apart (order, digits of day and month), so no two dates meet.
+    """
+    parts = F.split(value, "[./-]")
+    month_first = parts[1].cast("int") > 12
+    first, second = F.length(parts[0]), F.length(parts[1])
+    day_size, month_size = F.when(month_first, second).otherwise(first), F.when(month_first, first).otherwise(second)
+    day, month = F.when(month_first, parts[1]).otherwise(parts[0]), F.when(month_first, parts[0]).otherwise(parts[1])
+    iso = F.concat_ws("-", parts[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    start = F.lit(FIRST_DAY).cast("date")
+    number = F.datediff(F.try_to_date(iso), start)
+
+    def same_form(n: Column) -> Column:
+        date = F.date_add(start, n.cast("int"))
+        return (
+            ((day_size == 2) | (F.dayofmonth(date) < 10))
+            & ((month_size == 2) | (F.month(date) < 10))
+            & (~month_first | (F.dayofmonth(date) > 12))
+        )
+
+    new = F.date_add(start, numbers_permuted(number, DAYS, key, same_form, 1000).cast("int"))
+    new_day = F.lpad(F.dayofmonth(new).cast("string"), day_size, F.lit("0"))
+    new_month = F.lpad(F.month(new).cast("string"), month_size, F.lit("0"))
+    mark = F.substring(value, first + 1, F.lit(1))
+    written = F.concat(
+        F.when(month_first, new_month).otherwise(new_day), mark, F.when(month_first, new_day).otherwise(new_month), mark, F.year(new).cast("string")
+    )
+    return F.when(number.between(0, DAYS - 1), written).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match, or the match itself if it is not a valid value of its kind."""
     octets = F.split(value, r"\.")
@@ -118,9 +165,13 @@ def pseudonym(value: Column, key: str) -> Column:
     day = F.datediff(F.try_to_date(value), F.lit(FIRST_DAY).cast("date"))
     date = F.date_add(F.lit(FIRST_DAY).cast("date"), numbers_permuted(day, DAYS, key).cast("int")).cast("string")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    # what tells a phone number's country or kind stays
+    kept = F.regexp_extract(value, rf"{COUNTRY}|^\(?0?\d", 0)
+    phone = F.concat(kept, permuted(F.substring(value, F.length(kept) + 1, F.length(value)), key))
     return (
         F.when(value.contains("@"), F.concat(permuted(local, key), F.lit("@"), domain))
-        .when(value.startswith("+"), F.concat(F.lit("+1"), permuted(F.substring(value, F.lit(3), F.length(value)), key)))
+        .when(value.startswith("+") | value.rlike(f"^(?:{NATIONAL})$"), phone)
+        .when(value.rlike(f"^{DAY_OR_MONTH_FIRST}$"), written_date(value, key))
         .when(value.contains("."), F.when(F.forall(octets, lambda o: o.cast("int") < 256), ip).otherwise(value))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.when(day.between(0, DAYS - 1), date).otherwise(value))
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), F.when(~value.rlike(r"^(000|666|9)|-00-|-0000$"), permuted(value, key)).otherwise(value))
@@ -138,7 +189,7 @@ def pseudonymize(docs: DataFrame, key: str, id_column: str = "doc_id", text: str
     """
     held = docs.select(F.col(id_column), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     found = held.withColumn(
-        "_found", F.when(F.col("_text").rlike(r"\d[\d.() -]{6}|@"), F.regexp_extract_all("_text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+        "_found", F.when(F.col("_text").rlike(r"\d[\d.()/ -]{6}|@"), F.regexp_extract_all("_text", F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
     )
     new = found.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
     changed = F.filter(F.arrays_zip("_found", "_new"), lambda p: p["_found"] != p["_new"])

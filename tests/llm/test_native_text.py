@@ -39,6 +39,20 @@ def test_pseudonyms_keep_format_and_links(frame):
     assert rows[3].text == "300.1.1.1 4111111111111112 1984-02-30" and rows[4].text == ""
 
 
+def test_phone_numbers_and_dates_of_other_countries(frame):
+    forms = {  # made up for the test
+        "+49 30 1234567": r"\+49 \d\d \d{7}", "+33 1 23 45 67 89": r"\+33 \d( \d\d){4}", "(415) 555-0134": r"\(4\d\d\) \d{3}-\d{4}",
+        "415-555-0134": r"4\d\d-\d{3}-\d{4}", "030 1234567": r"03\d \d{7}", "030/1234567": r"03\d/\d{7}", "01 23 45 67 89": r"01( \d\d){4}",
+        "612 34 56 78": r"6\d\d( \d\d){3}", "03.05.1990": r"\d\d\.[01]\d\.\d{4}", "3.5.1990": r"\d\.\d\.\d{4}",
+        "25/12/1990": r"\d\d/[01]\d/\d{4}", "12/25/1990": r"[01]\d/(1[3-9]|[23]\d)/\d{4}",
+    }
+    kept = ["31.02.1990", "13/13/1990", "1.2.3", "12 000 000", "650 000 000"]
+    rows = pseudonyms.pseudonymize(frame([f"on {v}, yes" for v in [*forms, *kept]]), "key").orderBy("doc_id").collect()
+    for (value, form), row in zip(forms.items(), rows):
+        assert re.fullmatch(f"on {form}, yes", row.text) and value not in row.text, (value, row.text)
+    assert [r.text for r in rows[len(forms) :]] == [f"on {v}, yes" for v in kept]
+
+
 def test_permutations_are_one_to_one_and_invertible(spark):
     value = F.lpad(F.col("id").cast("string"), 3, "0")
     new = pseudonyms.permuted(value, "k")
