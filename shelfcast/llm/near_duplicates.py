@@ -72,14 +72,21 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix((smallest * odd_powers(ROWS)).sum(1, dtype=np.uint64) + odd_powers(BANDS))
 
 
+def set_digest(shingles: np.ndarray) -> tuple[int, int]:
+    """Two sums that together name a shingle set."""
+    sums = shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64)
+    return int(sums[0].astype(np.int64)), int(sums[1].astype(np.int64))
+
+
 def sketch_texts(size: int) -> Callable[[list[str]], dict[str, list]]:
     def sketch(texts: list[str]) -> dict[str, list]:
         out: dict[str, list] = {"n_shingles": [], "set_a": [], "set_b": [], "bands": []}
         for text in texts:
             s = shingle_set(text, size)
             out["n_shingles"].append(len(s))
-            out["set_a"].append(int(s.sum(dtype=np.uint64).astype(np.int64)))
-            out["set_b"].append(int((mix(s ^ np.uint64(0x5BF03635))).sum(dtype=np.uint64).astype(np.int64)))
+            a, b = set_digest(s)
+            out["set_a"].append(a)
+            out["set_b"].append(b)
             out["bands"].append(band_keys(s).astype(np.int64) if len(s) else np.zeros(0, dtype=np.int64))
         return out
 
@@ -87,7 +94,12 @@ def sketch_texts(size: int) -> Callable[[list[str]], dict[str, list]]:
 
 
 def list_shingles(size: int) -> Callable[[list[str]], dict[str, list]]:
-    return lambda texts: {"shingles": [shingle_set(t, size).astype(np.int64) for t in texts]}
+    def listed(texts: list[str]) -> dict[str, list]:
+        sets = [shingle_set(t, size) for t in texts]
+        a, b = zip(*map(set_digest, sets)) if sets else ((), ())
+        return {"shingles": [s.astype(np.int64) for s in sets], "set_a": a, "set_b": b}
+
+    return listed
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -142,7 +154,8 @@ def candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
 def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str, text: str) -> DataFrame | None:
     """(node, root) of the classes that are linked to others; None if no two share a bucket.
 
-    ``classes``: id, n, bands. The first hub of a bucket is its most central
+    ``classes``: id, n, bands, and the document (``class``, ``set_a``,
+    ``set_b``) that has the text. The first hub of a bucket is its most central
     member, the one that meets most others over all buckets: the original of
     a group of copies is closer to each than they are to one another. Buckets
     still split after that get fresh hubs, one from the group with the
@@ -157,11 +170,14 @@ def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str
         return None
     central = members.groupBy("id").agg(F.sum("size").alias("met")).checkpoint()
     members = members.join(central, "id").withColumn("rank", F.struct("met", -F.col("id"))).drop("met").checkpoint()
-    renamed = docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
-    shingles = text_function(list_shingles(like.words), "shingles array<long>")
-    sets = with_keys(renamed, central.select("id"), "id").dropDuplicates(["id"]).select(
-        "id", shingles("_text").alias("_found")
-    ).select("id", "_found.shingles").checkpoint()
+    which = ["class", "set_a", "set_b"]
+    wanted = classes.select("id", *which).join(central.select("id"), "id").checkpoint()
+    texts = docs.select(F.col(key).alias("class"), F.col(text).alias("_text"))
+    shingles = text_function(list_shingles(like.words), "shingles array<long>, set_a long, set_b long")
+    listed = with_keys(texts, wanted.select("class").distinct().checkpoint(), "class").select(
+        "class", shingles("_text").alias("_found")
+    )
+    sets = listed.select("class", "_found.*").dropDuplicates(which).join(wanted, which).select("id", "shingles").checkpoint()
 
     hubs = members.groupBy("bucket").agg(F.max_by(F.struct("id", "n"), "rank").alias("hub"))
     hubs = hubs.select("bucket", "hub.*", F.col("hub.id").alias("root"))
@@ -184,45 +200,73 @@ def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str
         links = links.union(more)
 
 
-def near_duplicates(
-    docs: DataFrame, like: Similarity = Similarity(5, 80), key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Per document: its set size, the smallest key of its group, and whether it is that one.
+SAME = ["set_a", "set_b", "n_shingles"]  # equal for texts with the same shingle set
 
-    Documents without words are linked with nothing. Repeated rows of a key
-    get one answer each.
+
+def grouped_rows(docs: DataFrame, like: Similarity, key: str, text: str) -> DataFrame:
+    """Per row: id, its shingle set's digest, the smallest key of its group, and whether its set stands for the group.
+
+    A key may come with several texts; each is linked by itself.
     """
     checkpoint_dir(docs.sparkSession)
     sketch = text_function(sketch_texts(like.words), SKETCH)
     sketched = docs.select(F.col(key).alias("id"), sketch(docs[text]).alias("_found")).select("id", "_found.*")
     sketched = sketched.checkpoint()
-    same = ["set_a", "set_b", "n_shingles"]
     classes = (
         sketched.filter("n_shingles > 0")
-        .groupBy(*same)
+        .groupBy(*SAME)
         .agg(F.min("id").alias("class"), F.min_by("bands", "id").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    roots = link_classes(
-        classes.select(F.col("class").alias("id"), F.col("n_shingles").alias("n"), "bands"), docs, like, key, text
-    )
-    of_class = classes.select(*same, "class")
+    nodes = classes.select(F.col("node").alias("id"), F.col("n_shingles").alias("n"), "bands", "class", "set_a", "set_b")
+    roots = link_classes(nodes, docs, like, key, text)
+    of_class = classes.select(*SAME, "class", F.struct("class", "set_a", "set_b").alias("first"))
     if roots is not None:
-        of_class = of_class.join(roots.withColumnRenamed("id", "class"), "class", "left").select(
-            *same, F.coalesce("root", "class").alias("class")
-        )
-    found = sketched.select("id", *same).join(of_class, same, "left")
+        linked = classes.join(roots.withColumnRenamed("id", "node"), "node").select(
+            *SAME, "root", F.struct("class", "set_a", "set_b").alias("own")
+        ).checkpoint()
+        firsts = linked.groupBy("root").agg(F.min("own").alias("group_first"))
+        linked = linked.join(firsts, "root").select(*SAME, "group_first")
+        of_class = of_class.join(linked, SAME, "left").withColumn("first", F.coalesce("group_first", "first"))
+    found = sketched.select("id", *SAME).join(of_class.select(*SAME, "first"), SAME, "left")
+    stands = (F.col("first.set_a") == F.col("set_a")) & (F.col("first.set_b") == F.col("set_b"))
+    component = F.coalesce("first.class", "id")
     return found.select(
-        F.col("id").alias(key),
-        "n_shingles",
-        F.coalesce("class", "id").alias("component_id"),
-        (F.coalesce("class", "id") == F.col("id")).alias("kept"),
+        "id", *SAME, component.alias("component_id"), ((component == F.col("id")) & F.coalesce(stands, F.lit(True))).alias("stands")
+    )
+
+
+def near_duplicates(
+    docs: DataFrame, like: Similarity = Similarity(5, 80), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Per document: its set size, the smallest key of its group, and whether it is that one.
+
+    Documents without words are linked with nothing. Repeated rows of a key
+    get one answer each.
+    """
+    return grouped_rows(docs, like, key, text).select(
+        F.col("id").alias(key), "n_shingles", "component_id", F.col("stands").alias("kept")
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, like: Similarity = Similarity(5, 80), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One document of each group, the one with the smallest key, with its columns unchanged."""
-    extra = near_duplicates(docs, like, key, text).filter(~F.col("kept")).select(key).distinct().checkpoint()
-    return with_keys(docs, extra, key, "left_anti")
+    """One row of each group, one with the smallest key, with its columns unchanged.
+
+    Rows that repeat a key are told apart by their texts: of equal ones a
+    single row stays, and a copy does not take another text of its key along.
+    """
+    rows = grouped_rows(docs, like, key, text).checkpoint()
+    repeated = rows.groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select(F.col("id").alias(key)).checkpoint()
+    extra = rows.filter(~F.col("stands")).select(F.col("id").alias(key)).distinct()
+    if repeated.isEmpty():
+        return with_keys(docs, extra.checkpoint(), key, "left_anti")
+    single = with_keys(docs, extra.union(repeated).distinct().checkpoint(), key, "left_anti")
+    sketch = text_function(sketch_texts(like.words), SKETCH)
+    several = with_keys(docs, repeated, key).select(F.struct(*docs.columns).alias("_row"), sketch(F.col(text)).alias("_set"))
+    several = several.select("_row", F.col(f"_row.`{key}`").alias("id"), *[F.col(f"_set.{c}").alias(c) for c in SAME])
+    stay = rows.filter("stands").select("id", *SAME).distinct()
+    one = several.dropDuplicates(["id", *SAME]).join(stay, ["id", *SAME], "left_semi")
+    return single.select(*docs.columns).union(one.select("_row.*"))

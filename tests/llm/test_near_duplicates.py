@@ -45,5 +45,16 @@ def test_one_document_of_a_group_stays_with_its_columns(frame, prose):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {1, 3, 4}
 
 
+def test_rows_that_repeat_a_key_are_told_apart(frame, prose):
+    a, b, c = prose(1), prose(2), prose(3)
+    docs = frame([a]).union(frame([a, b, b], 5).replace({6: 5, 7: 5}, subset=["doc_id"])).union(frame([c, c, None], 9).replace({10: 9}, subset=["doc_id"]))
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in left.collect()) == [(1, a), (5, b), (9, c), (11, "")]
+    near = a + " one more"
+    both = frame([a, near]).replace({2: 1}, subset=["doc_id"])
+    assert drop_near_duplicates(both).count() == 1
+
+
 def test_empty_table(frame):
     assert near_duplicates(frame([])).count() == 0
