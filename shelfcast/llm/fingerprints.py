@@ -107,16 +107,17 @@ def likeness(a: Column, b: Column) -> Column:
     """Shared share (0 to 1) of two sets of paragraph digests, by subtracting and peeling their sketches."""
     total = F.size(a) + F.size(b)
     sections = F.ceil(total / SECTION).cast("int")
-    within = lambda digests, k: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 40), sections) == k)
+    within = lambda digests, k: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 47), sections) == k)  # bits that choose no cell
     retried = lambda x, y: F.aggregate(
         F.array(*map(F.lit, SIZES)), F.lit(None).cast("int"), lambda known, n: F.coalesce(known, differing(x, y, n))
     )
+    counted = lambda x, y: F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
+    # a section that stays entangled is counted directly
+    section = lambda x, y: F.coalesce(retried(x, y), counted(x, y))
     apart = F.aggregate(
-        F.sequence(F.lit(0), sections - 1), F.lit(0), lambda n, k: n + retried(within(a, k), within(b, k))
-    )
-    return F.when(total == 0, F.lit(1.0)).otherwise(
-        F.coalesce((total - apart) / (total + apart), F.lit(0.0)).cast("double")
+        F.sequence(F.lit(0), sections - 1), F.lit(0), lambda n, k: n + section(within(a, k), within(b, k))
     )
+    return F.when(total == 0, F.lit(1.0)).otherwise(((total - apart) / (total + apart)).cast("double"))
 
 
 def written(cells: Column) -> Column:

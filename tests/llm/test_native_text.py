@@ -29,6 +29,12 @@ def test_likeness_equals_the_shared_share_of_paragraphs(frame, prose):
     assert found[9].fingerprint == found[10].fingerprint
 
 
+def test_likeness_of_many_paragraphs_is_exact(spark):
+    digests = lambda first: F.transform(F.sequence(first, first + 383), lambda i: F.xxhash64(i))
+    rows = spark.range(0, 20_000, 1000).select(fingerprints.likeness(digests(F.col("id")), digests(F.col("id") + 150)).alias("x"))
+    assert all(abs(r.x - 234 / 534) < 1e-9 for r in rows.collect())
+
+
 def test_pseudonyms_keep_format_and_links(frame):
     text = "bob.92@mail.example 10.20.30.40 +1 (293) 555-9179 4111 1111 1111 1111 1984-02-29"
     docs = frame([text, f"again {text}", "300.1.1.1 4111111111111112 1984-02-30", None])
