@@ -6,7 +6,8 @@ bin's smallest shingle; empty bins borrow from a bin drawn for them (optimal
 densification). Bands of bins name buckets. In a bucket every member is
 compared with one hub only, so a group of n near copies makes n candidate
 pairs, not n squared; members that the hub does not link are then compared
-with more and more hubs until a bucket is one group or has no pair left.
+with more and more hubs until a round links nothing new. A pair of which
+neither was a hub by then can stay unlinked.
 Every candidate is confirmed on the full shingle sets.
 """
 
