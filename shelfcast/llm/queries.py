@@ -15,13 +15,16 @@ from shelfcast.llm import (
     extraction,
     fingerprints,
     language,
+    lexical_search,
     near_duplicates,
     packing,
     pseudonyms,
     quality,
+    quality_scores,
     secrets,
     subwords,
     toxicity,
+    whitening,
 )
 from shelfcast.llm.documents import read_table
 
@@ -103,3 +106,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = language.fit_languages(docs, fold(5) != 0)
     return with_held_out(language.identify_languages(docs, model), fold(5) == 0)
+
+
+def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of good quality of every document, learned from four fifths of the labelled ones."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    model = quality_scores.fit_quality_scores(docs, labels, fold(5) != 0)
+    return with_held_out(quality_scores.score_quality(docs, model), fold(5) == 0)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return lexical_search.search_documents(docs, items)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 main directions of all embeddings, with unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
