@@ -23,7 +23,19 @@ from shelfcast.llm.documents import with_text_fields
 
 BLANK = "▁"
 WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-CACHED = 400_000
+CACHED_BYTES = 24_000_000  # of remembered words and their ids, per worker
+CACHED_PAIRS = 300_000  # of remembered neighbours
+NEVER = -1e30
+Merge = tuple[float, str, str]  # score, first and last part after it
+
+
+def marked_words(text: str) -> list[str]:
+    """The words with their leading blanks, shown as marks; single blanks need no pattern."""
+    if not text:
+        return []
+    if "  " in text or BLANK in text or text[0] == " " or text[-1] == " ":
+        return WORDS.findall(BLANK + text.replace(" ", BLANK))
+    return (BLANK + text.replace(" ", f" {BLANK}")).split(" ")
 
 
 class SubwordModel:
@@ -40,34 +52,65 @@ class SubwordModel:
                 self.shown[k] = chr(b)
         self.partial = np.array([self.byte_of.get(k, 0) > 127 for k in range(len(self.pieces))])
         special = {k for k in range(len(self.pieces)) if model.is_control(k) or model.is_unknown(k) or model.is_byte(k)}
-        self.ids = {p: k for k, p in enumerate(self.pieces) if k not in special}
-        self.score = {p: model.get_score(k) for p, k in self.ids.items()}
-        self.apart: dict[tuple[str, str], bool] = {}
+        ids = {p: k for k, p in enumerate(self.pieces) if k not in special}
+        self.score = {p: model.get_score(k) for p, k in ids.items()}
+        self.code = {p: k.to_bytes(4, "little") for p, k in ids.items()}
+        self.apart: dict[str, dict[str, bool]] = {p: {} for p in ids}  # piece -> piece before it -> stay apart
+        self.pairs = 0
         self.words: dict[str, bytes] = {}  # ids of known words, 4 bytes each
+        self.words_size = 0
 
-    def merge(self, text: str) -> list[str]:
-        """Merge the best-scored neighbours, leftmost first, until none forms a piece."""
-        parts = list(text)
+    @lru_cache(maxsize=50_000)
+    def merges(self, piece: str) -> list[Merge] | None:
+        """How merging alone builds ``piece`` from its characters; None if it ends in several parts."""
+        parts, steps = list(piece), []
         while len(parts) > 1:
-            scores = [self.score.get(a + b, -1e30) for a, b in zip(parts, parts[1:])]
+            scores = [self.score.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
             best = max(scores)
-            if best == -1e30:
-                break
+            if best == NEVER:
+                return None
             k = scores.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return parts
+            steps.append((best, parts[0], parts[-1]))
+        return steps
 
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging both together leaves them as they are; remembered in ``apart``."""
-        if len(self.apart) > 4 * CACHED:
-            self.apart.clear()
-        fits = self.apart[left, right] = self.merge(left + right) == [left, right]
+        """Whether merging both together leaves them as they are.
+
+        The best merge is always next, the leftmost of equals. So the two
+        pieces grow side by side, and they stay apart if the parts that touch
+        never form a better piece than both next steps.
+        """
+        before, after = self.merges(left), self.merges(right)
+        if before is None or after is None:
+            return False
+        if not left:
+            return True
+        i = j = 0
+        end, start = left[-1], right[0]
+        while True:
+            grow_left = before[i][0] if i < len(before) else NEVER
+            grow_right = after[j][0] if j < len(after) else NEVER
+            across = self.score.get(end + start, NEVER)
+            if across > grow_left and across >= grow_right and across != NEVER:
+                return False
+            if grow_left == grow_right == NEVER:
+                return True
+            if grow_left >= grow_right:
+                end, i = before[i][2], i + 1
+            else:
+                start, j = after[j][1], j + 1
+
+    def remember(self, left: str, right: str) -> bool:
+        if self.pairs >= CACHED_PAIRS:
+            self.apart, self.pairs = {p: {} for p in self.code}, 0
+        self.pairs += 1
+        fits = self.apart[right][left] = self.stay_apart(left, right)
         return fits
 
     def learn(self, words: set[str]) -> None:
         """Encode new words in sorted order, reusing the states of common prefixes."""
         before, states = "", [""]  # states[k]: last piece of the first k characters
-        ids_of, apart = self.ids, self.apart
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -76,31 +119,36 @@ class SubwordModel:
                 shared += 1
             del states[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, -1, -1):  # only one start fits, and pieces are short
+                start = end - 1
+                while True:  # only one start fits, and pieces are short
                     piece = word[start:end]
-                    if piece in ids_of or start == end - 1:
-                        if start:
-                            fits = apart.get((states[start], piece))
-                            if fits is None:
-                                fits = self.stay_apart(states[start], piece)
-                            if not fits:
-                                continue
-                        states.append(piece)
+                    if (known := self.apart.get(piece)) is not None:
+                        last = states[start]
+                        if (fits := known.get(last)) is None:
+                            fits = self.remember(last, piece)
+                        if fits:
+                            break
+                    elif start == end - 1 and self.stay_apart(states[start], piece):
                         break
-            before, ids, end = word, [], len(word)
+                    start -= 1
+                states.append(piece)
+            before, codes, end = word, [], len(word)
             while end:
                 piece = states[end]
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
-                else:
-                    ids += [self.bytes[b] for b in reversed(piece.encode("utf-8"))]
+                codes.append(self.code.get(piece) or self.spelled(piece))
                 end -= len(piece)
-            self.words[word] = np.array(ids[::-1], dtype=np.int32).tobytes()
+            codes.reverse()
+            ids = self.words[word] = b"".join(codes)
+            self.words_size += len(ids) + 4 * len(word) + 200
+
+    def spelled(self, character: str) -> bytes:
+        """The ids of the bytes of a character that is no piece."""
+        return b"".join(self.bytes[b].to_bytes(4, "little") for b in character.encode("utf-8"))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORDS.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
-        if len(self.words) > CACHED:
-            self.words.clear()
+        split = [marked_words(t) for t in texts]
+        if self.words_size > CACHED_BYTES:
+            self.words, self.words_size = {}, 0
         if new := set().union(*split).difference(self.words):
             self.learn(new)
         known = self.words.__getitem__
@@ -119,7 +167,7 @@ def load_subwords(model_file: str) -> SubwordModel:
     return SubwordModel(model_file)
 
 
-def encode_texts(model_file: str, together: int = 500) -> Callable[[list[str]], dict[str, list]]:
+def encode_texts(model_file: str, together: int = 2000) -> Callable[[list[str]], dict[str, list]]:
     def encode(texts: list[str]) -> dict[str, list]:
         model = load_subwords(model_file)
         ids = [row for k in range(0, len(texts), together) for row in model.encode(texts[k : k + together])]

@@ -54,3 +54,31 @@ def test_subword_ids_equal_the_librarys_and_decode_to_the_text(frame, tokenizers
     reference = sentencepiece.SentencePieceProcessor(model_file=file)
     for k, t in enumerate(texts, 1):
         assert found[k].ids == reference.encode(t or "") and found[k].restored
+
+
+def test_piece_boundaries_equal_merging_both_together(tokenizers):
+    model = subwords.load_subwords(f"{tokenizers}/piece_bpe_32k.model")
+
+    def merged(text):
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [model.score.get(a + b, -1e30) for a, b in zip(parts, parts[1:])]
+            if max(scores) == -1e30:
+                break
+            k = scores.index(max(scores))
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+        return parts
+
+    rng, pieces = random.Random(4), sorted(model.score)
+    for left, right in [(rng.choice(pieces), rng.choice(pieces)) for _ in range(5000)] + [("aa", "a"), ("a", "aa"), ("é", "é")]:
+        assert model.stay_apart(left, right) == (merged(left + right) == [left, right])
+
+
+def test_small_caches_change_no_ids(tokenizers, prose, monkeypatch):
+    file = f"{tokenizers}/piece_bpe_32k.model"
+    texts = [prose(k, 200) for k in range(12)]
+    whole = [ids.tolist() for ids in subwords.SubwordModel(file).encode(texts)]
+    monkeypatch.setattr(subwords, "CACHED_BYTES", 2000)
+    monkeypatch.setattr(subwords, "CACHED_PAIRS", 10)
+    small = subwords.SubwordModel(file)
+    assert [small.encode([t])[0].tolist() for t in texts] == whole
