@@ -5,9 +5,10 @@ goes on. One-permutation hashing cuts the hash range into bins and keeps each
 bin's smallest shingle; empty bins borrow from a bin drawn for them (optimal
 densification). Bands of bins name buckets. In a bucket every member is
 compared with one hub only, so a group of n near copies makes n candidate
-pairs, not n squared; members that the hub does not link are then compared
-with more and more hubs until a round links nothing new. A pair of which
-neither was a hub by then can stay unlinked.
+pairs, not n squared. Members that still share a bucket with another group are
+then joined on their rarest shingles: sets that are similar enough must share
+one of those, so no link between groups is missed, and members of one group are
+not compared with each other again.
 Every candidate is confirmed on the full shingle sets.
 """
 
@@ -18,7 +19,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -143,26 +144,53 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def candidates(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a hub and a member of its bucket in another group, if their set sizes allow the similarity."""
-    hubs = hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("id", "n", "root")])
+    """Pairs of a hub and another member of its bucket, if their set sizes allow the similarity."""
+    hubs = hubs.select("bucket", F.col("hub.id").alias("hub_id"), F.col("hub.n").alias("hub_n"))
     met = members.join(hubs, "bucket").filter(
-        (F.col("root") != F.col("hub_root"))
-        & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
+        (F.col("id") != F.col("hub_id")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
     )
     return met.select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b")).distinct()
 
 
+def rare_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set that a similar set could share first, going from rare to frequent ones.
+
+    ``sets``: id, root, shingles. Returns shingle, id, root, size of the set,
+    and how many of its shingles are not rarer than this one. Shingles of a
+    single set come first in that order, are never shared and are left out.
+    """
+    each = sets.select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1")
+    rarest_last = Window.partitionBy("id").orderBy(F.desc("often"), F.desc("shingle"))
+    left = each.join(often, "shingle").withColumn("left", F.row_number().over(rarest_last))
+    return left.filter(100 * F.col("left") >= percent * F.col("n")).select("shingle", "id", "root", "n", "left")
+
+
+def pairs_across(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups (``root``) that may be similar enough; none that are is missing.
+
+    Two sets share at most as many shingles as either has left from their first
+    common one on. Per shingle, the sets of its largest group meet only those of
+    other groups.
+    """
+    entries = rare_entries(sets, percent).checkpoint()
+    groups = entries.groupBy("shingle", "root").agg(F.count("*").alias("size"))
+    largest = groups.groupBy("shingle").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups"))
+    entries = entries.join(largest.filter("groups > 1").drop("groups"), "shingle").checkpoint()
+    others = entries.filter("root != main").select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("id", "root", "n", "left")])
+    apart = (F.col("root") != F.col("o_root")) & (
+        (100 + percent) * F.least("left", "o_left") >= percent * (F.col("n") + F.col("o_n"))
+    )
+    return others.join(entries, "shingle").filter(apart).select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
+
+
 def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str, text: str) -> DataFrame | None:
     """(node, root) of the classes that are linked to others; None if no two share a bucket.
 
     ``classes``: id, n, bands, and the document (``class``, ``set_a``,
-    ``set_b``) that has the text. The first hub of a bucket is its most central
+    ``set_b``) that has the text. The hub of a bucket is its most central
     member, the one that meets most others over all buckets: the original of
-    a group of copies is closer to each than they are to one another. Buckets
-    still split after that get fresh hubs, one from the group with the
-    smallest root and one from that with the largest, each compared with the
-    members outside its own group. This ends when a round links nothing new,
-    so every round's pairs grow with the members, not with their square.
+    a group of copies is closer to each than they are to one another.
     """
     member = classes.select("id", "n", F.explode("bands").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -181,24 +209,13 @@ def link_classes(classes: DataFrame, docs: DataFrame, like: Similarity, key: str
     sets = listed.select("class", "_found.*").dropDuplicates(which).join(wanted, which).select("id", "shingles").checkpoint()
 
     hubs = members.groupBy("bucket").agg(F.max_by(F.struct("id", "n"), "rank").alias("hub"))
-    hubs = hubs.select("bucket", "hub.*", F.col("hub.id").alias("root"))
-    pairs = candidates(members.withColumn("root", F.col("id")), hubs, like.percent)
-    links, turn = confirmed(pairs, sets, like.percent).checkpoint(), 0
-    while True:
-        roots = connected(links).withColumnRenamed("node", "id")
-        grouped = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        ends = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-        open_ = grouped.filter("size > 2").join(ends.filter("low != high"), "bucket").checkpoint()
-        turn += 1
-        end = F.when(F.col("root") == F.col("low"), 0).when(F.col("root") == F.col("high"), 1)
-        hubs = open_.groupBy("bucket", end.alias("end")).agg(
-            F.max_by(F.struct("id", "n", "root"), F.xxhash64("id", F.lit(turn))).alias("hub")
-        )
-        hubs = hubs.filter(F.col("end").isNotNull()).select("bucket", "hub.*")
-        more = confirmed(candidates(open_, hubs, like.percent), sets, like.percent).checkpoint()
-        if more.isEmpty():
-            return roots
-        links = links.union(more)
+    links = confirmed(candidates(members, hubs, like.percent), sets, like.percent).checkpoint()
+    roots = connected(links).withColumnRenamed("node", "id")
+    grouped = members.select("id", "bucket").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).checkpoint()
+    split = grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    open_ = grouped.join(split, "bucket", "left_semi").select("id", "root").distinct().checkpoint()
+    more = confirmed(pairs_across(sets.join(open_, "id"), like.percent), sets, like.percent).checkpoint()
+    return roots if more.isEmpty() else connected(links.union(more)).withColumnRenamed("node", "id")
 
 
 SAME = ["set_a", "set_b", "n_shingles"]  # equal for texts with the same shingle set

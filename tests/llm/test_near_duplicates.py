@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from itertools import combinations
 
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
@@ -58,3 +60,37 @@ def test_rows_that_repeat_a_key_are_told_apart(frame, prose):
 
 def test_empty_table(frame):
     assert near_duplicates(frame([])).count() == 0
+
+
+def test_a_large_group_of_near_copies_equals_brute_force(frame, prose):
+    """Copies of one text, each with its own edits, around the limit: many pairs link only through one another."""
+    rng, words = random.Random(8), prose(1, 80).split()
+    texts = []
+    for k in range(1500):
+        changed = list(words)
+        for j in range(rng.choice((0, 1, 1, 2, 3))):
+            changed[rng.randrange(len(words))] = f"edit{rng.randrange(400) if rng.random() < 0.7 else k}-{j}"
+        texts.append(" ".join(changed))
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(texts), Similarity(4, 80)).collect()}
+    assert found == linked_by_counting(texts)
+
+
+def linked_by_counting(texts):
+    """All links from counts of shared shingles, then the smallest id reachable."""
+    sets = {k: shingles(t) for k, t in enumerate(texts, 1)}
+    holders, root = {}, {k: k for k in sets}
+
+    def find(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for b, own in sets.items():
+        shared = Counter(a for s in own for a in holders.get(s, ()))
+        for a, both in shared.items():
+            if 100 * both >= 80 * (len(sets[a]) + len(own) - both) and find(a) != find(b):
+                low, high = sorted((find(a), find(b)))
+                root[high] = low
+        for s in own:
+            holders.setdefault(s, []).append(b)
+    return {k: find(k) for k in sets}
