@@ -12,18 +12,17 @@ would leave apart from the state before it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.documents import with_text_fields
-
 BLANK = "▁"
 WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-CACHED_BYTES = 24_000_000  # of remembered words and their ids, per worker
+CACHED_BYTES = 16_000_000  # of remembered words and their ids, per worker
 CACHED_PAIRS = 300_000  # of remembered neighbours
 NEVER = -1e30
 Merge = tuple[float, str, str]  # score, first and last part after it
@@ -167,23 +166,30 @@ def load_subwords(model_file: str) -> SubwordModel:
     return SubwordModel(model_file)
 
 
-def encode_texts(model_file: str, together: int = 2000) -> Callable[[list[str]], dict[str, list]]:
-    def encode(texts: list[str]) -> dict[str, list]:
+def encode_batches(model_file: str, together: int = 500) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Encode batches of (key, text), a few hundred texts at a time, so that a task never holds the ids of many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_subwords(model_file)
-        ids = [row for k in range(0, len(texts), together) for row in model.encode(texts[k : k + together])]
-        return {
-            "n_tokens": list(map(len, ids)),
-            "ids": ids,
-            "restored": [model.decode(row) == t for row, t in zip(ids, texts)],
-        }
+        for batch in batches:
+            for k in range(0, batch.num_rows, together):
+                keys, texts = batch.slice(k, together).columns
+                texts = [t or "" for t in texts.to_pylist()]
+                ids = model.encode(texts)
+                sizes = np.array([len(row) for row in ids], dtype=np.int64)
+                restored = [model.decode(row) == t for row, t in zip(ids, texts)]
+                listed = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(sizes), listed, pa.array(restored)], names=["key", "n_tokens", "ids", "restored"])
 
-    return encode
+    return run
 
 
 def encode_documents(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: number of tokens, their ids, and whether decoding them gives the text back.
 
     NULL and empty texts have no tokens. Only texts that hold the mark ``▁``
-    itself are not restored: it comes back as a blank.
+    itself are not restored: it comes back as a blank. Repeated rows get one
+    answer each.
     """
-    return with_text_fields(docs, encode_texts(model_file), "n_tokens long, ids array<int>, restored boolean", key, text)
+    schema = f"key {docs.schema[key].dataType.simpleString()}, n_tokens long, ids array<int>, restored boolean"
+    return docs.select(key, text).mapInArrow(encode_batches(model_file), schema).withColumnRenamed("key", key)

@@ -82,3 +82,7 @@ def test_small_caches_change_no_ids(tokenizers, prose, monkeypatch):
     monkeypatch.setattr(subwords, "CACHED_PAIRS", 10)
     small = subwords.SubwordModel(file)
     assert [small.encode([t])[0].tolist() for t in texts] == whole
+
+
+def test_an_empty_table_has_no_subwords(frame, tokenizers):
+    assert subwords.encode_documents(frame([]), f"{tokenizers}/piece_bpe_32k.model").count() == 0
