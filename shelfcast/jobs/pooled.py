@@ -239,6 +239,30 @@ def absorbed_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame
     return absorb.fit_frame(fit, spark)
 
 
+def absorbed_product_effects_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout sales by the product-effects model for any number of stores and products.
+
+    Writes the store, week and product effects, the forecasts, and whether the
+    fit converged; warns if it did not.
+    """
+    forecast, fit = PL.product_effects_forecast(frame(spark, tables_dir))
+    out = new_scratch_path(spark, "product-effects")
+    fit.coefficients.write.parquet(f"{out}/effects")
+    report = spark.createDataFrame([(fit.converged, fit.steps, fit.n, fit.intercept)], "converged boolean, steps int, n_rows long, intercept double")
+    report.write.json(f"{out}/fit")
+    if not fit.converged:
+        warnings.warn(f"product effects not converged after {fit.steps} steps", stacklevel=2)
+    forecast.write.parquet(f"{out}/forecast")
+    return spark.read.schema(forecast.schema).parquet(f"{out}/forecast")
+
+
+def price_cut_substitution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: how much of a 10% price cut's extra sales is taken from rivals, and how much is new."""
+    model = PL.LogitDemandModel()
+    pred = PL.logit_predictions(model, PL.choice_frame(frame(spark, tables_dir)))
+    return PL.price_cut_substitution(pred, model.coefficient("logprice"))
+
+
 # Reference SQL (DuckDB) for the indicator jobs: every level but a column's first; products keep all.
 _F = f"({PREPARED_FRAME_SQL})"
 

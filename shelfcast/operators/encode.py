@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 MAX_LEVELS = 20_000
 
 
+class TooManyLevels(ValueError):
+    """More levels than fit in a collected vocabulary."""
+
+
 @dataclass(frozen=True)
 class Categorical:
     """One encoded column. ``prefix=None`` names features by the level alone."""
@@ -111,7 +115,7 @@ def build_vocabulary(df: DataFrame, spec: DesignSpec, max_levels: int = MAX_LEVE
         # one job: at most max_levels + 1 levels ever reach the driver
         found = long.limit(max_levels + 1).collect()
         if len(found) > max_levels:
-            raise ValueError(f"more than {max_levels} categorical levels (max_levels); absorb the effects instead")
+            raise TooManyLevels(f"more than {max_levels} categorical levels (max_levels)")
         raw = {}
         for r in found:
             raw.setdefault(r["column"], []).append(r["value"])

@@ -19,12 +19,12 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics as mx
-from shelfcast.functions.columns import log_of
-from shelfcast.models import lstsq
+from shelfcast.functions.columns import log_of, safe_div
+from shelfcast.models import effects, lstsq
 from shelfcast.operators import encode as E
 from shelfcast.operators import markets as M
 from shelfcast.operators.prepare import CUTOFF, PRICE_MULTIPLIER, promo_numeric, temporal_split
@@ -39,7 +39,13 @@ def is_train(cutoff: int = CUTOFF) -> Column:
 
 
 class LinearDemandModel:
-    """Least squares (or ridge) on a vocabulary-encoded design."""
+    """Least squares (or ridge) on continuous and categorical columns.
+
+    Up to ``dense_levels`` category levels are solved in one dense system;
+    beyond that the same solution comes from passes over tables of effects.
+    """
+
+    dense_levels = 4000
 
     def __init__(self, name: str, spec: E.DesignSpec, label: str = "logunits", ridge: float = 0.0,
                  cutoff: int = CUTOFF, vocabulary_from_train: bool = False):
@@ -51,13 +57,19 @@ class LinearDemandModel:
 
     def fit(self, frame: DataFrame) -> LinearDemandModel:
         frame = self.prepare(frame)
-        base = frame.filter(is_train(self.cutoff)) if self.vocabulary_from_train else frame
-        self.vocab = E.build_vocabulary(base, self.spec)
-        enc = E.encode(frame.filter(is_train(self.cutoff)), self.vocab)
-        self.fit_ = lstsq.fit(enc, self.vocab.features, y=self.label, ridge=self.ridge)
+        train = frame.filter(is_train(self.cutoff))
+        base = train if self.vocabulary_from_train else frame
+        try:
+            self.vocab = E.build_vocabulary(base, self.spec, self.dense_levels)
+        except E.TooManyLevels:
+            self.fit_ = effects.fit_effects(train, self.spec, self.label, self.ridge, levels_of=base)
+            return self
+        self.fit_ = lstsq.fit(E.encode(train, self.vocab), self.vocab.features, y=self.label, ridge=self.ridge)
         return self
 
     def predict(self, frame: DataFrame, out: str = "prediction") -> DataFrame:
+        if isinstance(self.fit_, effects.EffectsFit):
+            return self.fit_.predict(self.prepare(frame), out)
         enc = E.encode(self.prepare(frame), self.vocab)
         return self.fit_.predict(enc, out=out).drop("x")
 
@@ -257,15 +269,18 @@ def backtest_choice(choice: DataFrame, cutoff: int = CUTOFF, seed: int = SEED,
 
 def choice_violations(model: LogitDemandModel, pred: DataFrame, seed: int = SEED,
                       multiplier: float = PRICE_MULTIPLIER) -> DataFrame:
-    """On one drawn product per market: units ``exp(u) * outside_share * mp``
-    before and after the price cut moves ``u`` by the price coefficient."""
+    """On one drawn product per market: does the price cut fail to raise its utility?
+
+    With the market's outside share held fixed, units rise exactly when the
+    utility does. Comparing utilities also holds where a market sold more than
+    its potential, so that the observed outside share is negative.
+    """
     drawn = sample_per_market(pred.select(*KEYS), seed=seed)
     rows = pred.join(drawn, on=KEYS, how="left_semi")
     shift = model.coefficient("logprice") * math.log(multiplier)
-    base = M.logit_units_observed(rows, "u", "base")
-    cut = M.logit_units_observed(base.withColumn("_u2", F.col("u") + F.lit(shift)), "_u2", "cut")
+    cut = rows.withColumn("_cut", F.col("u") + F.lit(shift))
     return cut.agg(
-        F.count(F.lit(1)).alias("markets"), mx.violation_rate("base", "cut").alias("violation_rate")
+        F.count(F.lit(1)).alias("markets"), mx.violation_rate("u", "_cut").alias("violation_rate")
     ).select(F.lit("logit_model").alias("model"), "markets", "violation_rate")
 
 
@@ -290,3 +305,43 @@ def write_standard_dataset(frame: DataFrame, out_dir: str, spec: E.DesignSpec =
     design.write.mode(mode).partitionBy("split").parquet(f"{out_dir}/design")
     written = frame.sparkSession.read.schema(dataset.schema).parquet(f"{out_dir}/dataset")
     return written.select(*dataset.columns)
+
+
+def product_effects_forecast(frame: DataFrame, cutoff: int = CUTOFF) -> tuple[DataFrame, effects.EffectsFit]:
+    """Holdout units by the product-effects model, fitted over tables of effects, and the fit.
+
+    ``actual`` and ``forecast`` are ``exp`` of the log units; a level that
+    training rows do not have adds nothing.
+    """
+    fit = effects.fit_effects(frame.filter(is_train(cutoff)), E.DESIGN_PRODUCT_EFFECTS, "logunits", levels_of=frame)
+    test = fit.predict(frame.filter(~is_train(cutoff)))
+    return test.select(*KEYS, F.exp("logunits").alias("actual"), F.exp("prediction").alias("forecast")), fit
+
+
+def price_cut_substitution(pred: DataFrame, price_effect: float, multiplier: float = PRICE_MULTIPLIER) -> DataFrame:
+    """Per product: where the units that a price cut of its own brings come from.
+
+    ``pred``: one row per market and product with utility ``u`` and
+    ``market_potential``. Every row's price is cut alone. With shares ``s`` of
+    the product, ``r`` of its rivals and ``o`` of the outside option, and ``k``
+    the factor on ``exp(u)``, all shares are divided by ``1 + s (k - 1)``. So
+    one sum per market answers for all its rows, and no rows are paired.
+    """
+    market = Window.partitionBy("iri_key", "week")
+    top = F.greatest(F.lit(0.0), F.max("u").over(market))
+    rows = pred.withColumn("_top", top).withColumn("_e", F.exp(F.col("u") - F.col("_top")))
+    rows = rows.withColumns({"_sum": F.sum("_e").over(market), "_rows": F.count("*").over(market)})
+    whole = F.exp(-F.col("_top")) + F.col("_sum")
+    own, outside = F.col("_e") / whole, F.exp(-F.col("_top")) / whole
+    rivals = F.when(F.col("_rows") > 1, F.greatest(F.col("_sum") - F.col("_e"), F.lit(0.0))).otherwise(0.0) / whole
+    moved = F.col("market_potential") * own * F.lit(math.expm1(price_effect * math.log(multiplier)))
+    moved = moved / (1 + own * F.lit(math.expm1(price_effect * math.log(multiplier))))
+    sums = rows.select("colupc", (F.col("market_potential") * own).alias("base"), (moved * rivals).alias("taken"), (moved * outside).alias("new"))
+    out = sums.groupBy("colupc").agg(
+        F.count("*").alias("markets"), F.sum("base").alias("base_units"), F.sum("taken").alias("_taken"), F.sum("new").alias("_new")
+    )
+    return out.select(
+        "colupc", "markets", "base_units", (F.col("_taken") + F.col("_new")).alias("own_change"),
+        (0 - F.col("_taken")).alias("rivals_change"), (0 - F.col("_new")).alias("outside_change"),
+        safe_div(F.col("_taken"), F.col("_taken") + F.col("_new")).alias("rivals_share"),
+    )

@@ -139,14 +139,20 @@ def invalid_reason(units="units", price="price"):
 
 
 def latest_version(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the largest ``order`` tuple, NULL losing each comparison.
+    """One row per key: the largest ``order`` tuple; NULL loses to every value, and NaN to both.
 
     ``max`` over a struct compares field by field, so one aggregation both
     removes exact repeats and resolves restatements. The remaining columns
     trail the struct so that the choice is total and reruns are identical.
+    Spark takes NaN for the largest number, so such columns are led by a flag.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    packed = F.max(F.struct(*order, *rest)).alias("_v")
+    fields = []
+    for c in order + rest:
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            fields.append(F.coalesce(~F.isnan(c), F.lit(True)).alias(f"_number_{c}"))
+        fields.append(F.col(c))
+    packed = F.max(F.struct(*fields)).alias("_v")
     return df.groupBy(*key).agg(packed).select(*key, *[F.col(f"_v.{c}").alias(c) for c in order + rest])
 
 
@@ -201,9 +207,10 @@ SELECT iri_key, week, colupc, units, price, f, d, pr, vol_eq, load_ts FROM (
   SELECT IRI_KEY AS iri_key, WEEK AS week, COLUPC AS colupc, UNITS AS units,
          PRICE AS price, F AS f, D AS d, PR AS pr, VOL_EQ AS vol_eq, LOAD_TS AS load_ts,
          row_number() OVER (PARTITION BY IRI_KEY, WEEK, COLUPC
-                            ORDER BY LOAD_TS DESC, UNITS DESC NULLS LAST, PRICE DESC NULLS LAST,
+                            ORDER BY LOAD_TS DESC, UNITS IS DISTINCT FROM 'NaN'::DOUBLE DESC, UNITS DESC NULLS LAST,
+                                     PRICE IS DISTINCT FROM 'NaN'::DOUBLE DESC, PRICE DESC NULLS LAST,
                                      F DESC NULLS LAST, D DESC NULLS LAST, PR DESC NULLS LAST,
-                                     VOL_EQ DESC NULLS LAST) AS rn
+                                     VOL_EQ IS DISTINCT FROM 'NaN'::DOUBLE DESC, VOL_EQ DESC NULLS LAST) AS rn
   FROM pos_weekly)
 WHERE rn = 1 AND units IS NOT NULL AND units >= 0 AND price IS NOT NULL
   AND NOT isnan(price) AND price > 0
