@@ -74,3 +74,20 @@ SELECT model, iri_key, colupc, week, predicted_units, predicted_units_cf, create
   FROM forecasts)
 WHERE rn = 1 AND week BETWEEN 1375 AND 1426
 """
+
+PATHS_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("iri_key", T.LongType()),
+        T.StructField("colupc", T.StringType()),
+        T.StructField("sample", T.IntegerType()),
+        T.StructField("path", T.ArrayType(T.DoubleType())),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
+
+def read_paths(spark: SparkSession, path: str) -> DataFrame:
+    """Submitted sample paths, one per row, with lower-case names."""
+    found = lower_case_columns(read_table(spark, path))
+    return found.select(*[F.col(f.name).cast(f.dataType) for f in PATHS_SCHEMA])

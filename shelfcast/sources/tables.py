@@ -12,13 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import stored
-from shelfcast.sources.forecasts import current_forecasts, read_forecasts
+from shelfcast.sources.forecasts import current_forecasts, read_forecasts, read_paths
 from shelfcast.sources.products import product_dimension, read_product_sheet
 from shelfcast.sources.sales import current_sales, read_sales, read_table
 
 SALES = "pos_weekly"
 PRODUCTS = "product_attrs"
 FORECASTS = "forecasts"
+PATHS = "forecast_paths"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -60,3 +61,8 @@ def products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current holdout forecast table."""
     return current_forecasts(read_forecasts(spark, table_path(tables_dir, FORECASTS)))
+
+
+def forecast_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample paths as submitted."""
+    return read_paths(spark, table_path(tables_dir, PATHS))
