@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from shelfcast.llm.documents import text_function
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
 )
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg select".split())
+CODE = frozenset("script style".split())  # without an end tag, the rest of the page is theirs
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -46,6 +47,7 @@ FURNITURE_WORDS = frozenset(
     "widget toolbar pagination pager skip".split()
 )
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+REACH = 50  # levels that a paragraph's points reach; beyond, its share is under 1 %
 
 
 class Element:
@@ -129,9 +131,10 @@ def open_wrappers(root: Element) -> None:
 def parse(page: str) -> Element:
     """The element tree of a page, with unclosed paragraphs, items and cells ended where HTML ends them."""
     root = at = Element("html", None)
-    done, end = 0, len(page)
+    done, end, last = 0, len(page), page.rfind(">")
+    unclosed = set()  # raw elements that no later tag ends
     while done < end:
-        m = TOKEN.search(page, done)
+        m = TOKEN.search(page, done) if done <= last else None
         if not m:
             at.children.append(page[done:])
             break
@@ -149,8 +152,14 @@ def parse(page: str) -> Element:
                 at = node.parent
             continue
         if tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, done)
-            done = close.end() if close else end
+            if m[3].endswith("/") or tag in unclosed:
+                continue
+            if close := re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, done):
+                done = close.end()
+            elif tag in CODE:
+                done = end
+            else:
+                unclosed.add(tag)
             continue
         if tag == "html":
             continue
@@ -167,6 +176,14 @@ def parse(page: str) -> Element:
     return root
 
 
+def elements(root: Element) -> list[Element]:
+    """All elements, each after its parent."""
+    found = [root]
+    for node in found:
+        found += [c for c in node.children if isinstance(c, Element)]
+    return found
+
+
 def clean(parts: list[str]) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
@@ -213,17 +230,19 @@ def main_text(page: str) -> str:
     root = parse(page)
     open_wrappers(root)
     found = blocks(root)
+    for owner, text, in_links in found:
+        owner.size += len(text)
+        owner.links += in_links
+    for node in reversed(elements(root)):
+        if node.parent:
+            node.parent.size += node.size
+            node.parent.links += node.links
     scored: dict[int, Element] = {}
     for owner, text, in_links in found:
         node, share = (owner.parent or owner), 1.0
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        around = owner
-        while around:
-            around.size += len(text)
-            around.links += in_links
-            around = around.parent
         level = 1
-        while node:
+        while node and level <= REACH:
             node.points += points * share
             scored[id(node)] = node
             level += 1
@@ -245,14 +264,10 @@ def main_text(page: str) -> str:
                 text_like = sibling.tag == "p" and (sibling.size > 80 and density < 0.25)
                 if text_like or (id(sibling) in scored and value(sibling) >= max(10, 0.2 * value(best))):
                     kept.add(id(sibling))
-    lines = []
-    for owner, text, _ in found:
-        node = owner
-        while node and id(node) not in kept:
-            node = node.parent
-        if node:
-            lines.append(text)
-    return "\n".join(lines)
+    for node in elements(root):
+        if node.parent and id(node.parent) in kept:
+            kept.add(id(node))
+    return "\n".join(text for owner, text, _ in found if id(owner) in kept)
 
 
 def extract_texts(pages: list[str]) -> dict[str, list]:
@@ -261,6 +276,9 @@ def extract_texts(pages: list[str]) -> dict[str, list]:
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", content: str = "html") -> DataFrame:
-    """Per page: key, url, main text and its length in code points. NULL or text-free pages give an empty text."""
+    """Per page: key, url, main text and its length in code points. NULL or text-free pages give an empty text.
+
+    Repeated rows get one answer each.
+    """
     extract = text_function(extract_texts, "text string, n_chars long")
     return pages.select(key, url, extract(pages[content]).alias("_found")).select(key, url, "_found.*")

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import sampled_texts, text_function
+from shelfcast.llm.documents import balanced_texts, text_function
 
 UNKNOWN = "und"
 BINS = 1 << 12  # hashed n-grams per length
@@ -85,14 +85,18 @@ def fit_languages(
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel | None:
-    """Fit on the first block of at most ``rows`` documents where ``learn`` holds and the language is known.
+    """Fit on one block each of about ``rows`` documents where ``learn`` holds and the language is known.
 
-    Only text and language are used. None if no such document has text.
+    Documents are drawn evenly per language, so a rare one is learned from all
+    its documents, and the block may lie anywhere in the text. Only text and
+    language are used. None if no such document has text.
     """
     known = docs.filter(learn & F.col(lang).isNotNull()).select(key, F.col(lang).alias("_lang"))
+    drawn = balanced_texts(docs.select(key, text), known, ["_lang"], key, text, rows)
+    blocks = F.greatest(F.ceil(F.length("text") / block), F.lit(1))
+    start = F.pmod(F.xxhash64(key, F.lit("block")), blocks) * block + 1
     found = (
-        sampled_texts(docs.select(key, text), known, key, text, rows)
-        .select(F.substring("text", 1, block).alias("text"), "_lang")
+        drawn.select(F.substring(F.col("text"), start.cast("int"), F.lit(block)).alias("text"), "_lang")
         .filter(F.length("text") > 0)
         .toPandas()
     )
@@ -128,7 +132,10 @@ def identify_texts(
 def identify_languages(
     docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Per document: the most likely learned language and its score; ``und`` and 0 without any letter."""
+    """Per document: the most likely learned language and its score; ``und`` and 0 without any letter.
+
+    Repeated rows get one answer each.
+    """
     identify = text_function(identify_texts(model), "lang_pred string, score double")
     return docs.select(key, identify(docs[text]).alias("_found")).select(key, "_found.*")
 

@@ -34,10 +34,13 @@ HEX_LONG = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 URL_ESCAPED = re.compile(r"(?<![^\s%<>\"'])[^\s%<>\"']*(?:%[0-9A-Fa-f]{2}[^\s%<>\"']*)+")
 CHAR_ESCAPED = re.compile(r"(?<![!-\[\]-~])(?:[!-\[\]-~]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[!-\[\]-~]*")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}(?![A-Za-z0-9+/=_-])")
+# base64 broken into lines, as mail and key files have it
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{32,}+[\x20\t]*\r?\n[\x20\t>]*)+[A-Za-z0-9+/]++={0,2}(?![A-Za-z0-9+/=_-])")
 URL_PART = re.compile(r"%([0-9A-Fa-f]{2})")
 CHAR_PART = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 LOW_HALF = re.compile(r"\\u([Dd][C-Fc-f][0-9A-Fa-f]{2})")
 NOT_UTF8 = re.compile("[\udc80-\udcff]")  # how Python marks such bytes
+BETWEEN = " \t\r\n>"  # what may stand between lines of base64
 PIECE, OVERLAP = 1 << 24, 1 << 20  # bytes of compressed content that are searched at a time, and again with the next
 
 
@@ -189,11 +192,19 @@ def decoded_parts(text: str, at: list[tuple[int, int]] | Whole | None) -> Iterat
     if "%" in text:
         for m in URL_ESCAPED.finditer(text):
             yield unescape_url(m[0], spots(m))
+            if "+" in m[0]:  # a blank in form data
+                yield unescape_url(m[0].replace("+", " "), spots(m))
     if "\\" in text:
         for m in CHAR_ESCAPED.finditer(text):
             yield unescape_chars(m[0], spots(m))
     for m in BASE64.finditer(text):
         yield from decode_base64(m[0], spots(m))
+    if "\n" in text:
+        for m in WRAPPED.finditer(text):
+            places = spots(m)
+            if not isinstance(places, Whole):
+                places = [p for p, c in zip(places, m[0]) if c not in BETWEEN]
+            yield from decode_base64(m[0].translate(dict.fromkeys(map(ord, BETWEEN))), places)
 
 
 def hidden_spans(text: str) -> list[Span]:

@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import time
 from urllib.parse import quote
 
 from shelfcast.llm import extraction, secrets
@@ -81,3 +82,28 @@ def test_wrappers_named_like_furniture_keep_their_text():
             assert extraction.main_text(page) == lines
     related = f'<section class="related"><article>{story}</article></section>'
     assert extraction.main_text(f"<article>{story}</article>{related}{comments * 9}") == lines
+
+
+def test_elements_without_an_end_tag_hide_nothing_after_them():
+    story = "<p>Cats sleep long, dogs bark, and birds sing in the old garden.</p>" * 2
+    lines = "\n".join(["Cats sleep long, dogs bark, and birds sing in the old garden."] * 2)
+    for before in ("<svg/>", "<svg class='x' />", "<iframe src=/a>", "<select><option>", "<svg><path></svg>", "<noscript>"):
+        assert extraction.main_text(f"<body>{before}<article>{story}</article></body>") == lines
+
+
+def test_long_odd_pages_take_seconds():
+    story = "<p>Cats sleep long, dogs bark, and birds sing.</p>"
+    began = time.process_time()
+    assert extraction.main_text("<div>" * 5000 + story * 500 + "</div>" * 5000).count("\n") == 499
+    extraction.main_text('<a b="' * 20_000)
+    extraction.main_text("<svg>" * 20_000 + story)
+    assert time.process_time() - began < 40
+
+
+def test_broken_base64_and_blanks_in_form_data():
+    body = base64.encodebytes(b"some words before it, " * 5 + SECRET.encode() + b" and some more behind it").decode().strip()
+    for text in (f"key file\n{body}\nend.", "> " + body.replace("\n", "\r\n> ")):
+        (span,) = secrets.hidden_spans(text)
+        assert span.kind == "assign" and 0 < span.start < span.end < len(text)
+    text = "POST q=1&note=password%3A+hunter2xyz%21"
+    assert [text[s.start : s.end] for s in secrets.hidden_spans(text)] == ["password%3A+hunter2xyz"]
