@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-SHARES = (1.0, 0.5, 0.2, 0.1)  # of the program's solution that rounding tries to keep
+SHARES = (1.0, 0.4, 0.2, 0.1, 0.0)  # of all pieces that the program's configurations may place, tried in turn
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -174,11 +174,11 @@ def plan_sequences(
 ) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence, and how often: configurations whose total equals the histogram.
 
-    A share of the program's solution is rounded down, most used
-    configurations first, keeping those that fill a sequence to the last
-    token; best-fit decreasing places what remains. Of several shares the one
-    that needs the fewest sequences counts: small pieces left for the end can
-    be worth more there.
+    The program's configurations that fill a sequence to the last token are
+    used most used first, each as often as the solution says, rounded up, while
+    their pieces last. Best-fit decreasing places what remains. If that takes
+    more sequences than the sum of all tokens needs, the program places fewer
+    pieces, since small ones left for the end can be worth more there.
     """
     lengths = np.array(sorted(histogram), dtype=np.int64)
     counts = np.array([histogram[n] for n in lengths.tolist()], dtype=np.int64)
@@ -187,19 +187,31 @@ def plan_sequences(
     lengths, counts = lengths[~full], counts[~full]
     solution = configuration_program(lengths, counts.astype(float), capacity, steps, rate)
     solution = {c: x for c, x in solution.items() if lengths[list(c)].sum() == capacity}
-    plans = [round_program(solution, share, lengths, counts, capacity) for share in SHARES]
-    return whole + min(plans, key=lambda plan: sum(times for _, times in plan))
+    least = -(-int(lengths @ counts) // capacity)
+    best, fewest = [], None
+    for share in SHARES:
+        plan = round_program(solution, share, lengths, counts, capacity)
+        needed = sum(times for _, times in plan)
+        if fewest is None or needed < fewest:
+            best, fewest = plan, needed
+        if fewest == least:
+            break
+    return whole + best
 
 
 def round_program(
     solution: dict[tuple[int, ...], float], share: float, lengths: np.ndarray, counts: np.ndarray, capacity: int
 ) -> list[tuple[tuple[int, ...], int]]:
-    left, plan = counts.copy(), []
+    """The program's whole configurations for up to ``share`` of all pieces, then best-fit decreasing for the rest."""
+    left, plan, room = counts.copy(), [], share * counts.sum()
     for chosen, times in sorted(solution.items(), key=lambda x: -x[1]):
+        if room <= 0:
+            break
         at, copies = np.unique(chosen, return_counts=True)
-        whole = int(min(np.floor(times * share), (left[at] // copies).min()))
+        whole = int(min(np.ceil(times), (left[at] // copies).min()))
         if whole > 0:
             left[at] -= copies * whole
+            room -= len(chosen) * whole
             plan.append((tuple(lengths[list(chosen)].tolist()), whole))
     return plan + best_fit_rest(lengths[left > 0], left[left > 0], capacity)
 
@@ -258,7 +270,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, rows_per_group: int = 5
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Tokenize every document and pack all pieces into as few sequences as the plan needs."""
+    """Tokenize every document and pack all pieces into as few sequences as the plan needs.
+
+    Repeated rows are packed once each.
+    """
     checkpoint_dir(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer_file, capacity, end_id, key, text).checkpoint()
     return pack_pieces(pieces, capacity)

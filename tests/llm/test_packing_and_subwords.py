@@ -1,4 +1,6 @@
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import sentencepiece
@@ -86,3 +88,26 @@ def test_small_caches_change_no_ids(tokenizers, prose, monkeypatch):
 
 def test_an_empty_table_has_no_subwords(frame, tokenizers):
     assert subwords.encode_documents(frame([]), f"{tokenizers}/piece_bpe_32k.model").count() == 0
+
+
+def test_the_linear_program_places_most_pieces_without_more_sequences():
+    rng = random.Random(6)
+    histogram = Counter(min(2048, int(rng.lognormvariate(6.3, 0.9)) + 1) for _ in range(12_000))
+    lengths = np.array(sorted(n for n in histogram if n < 2048))
+    counts = np.array([histogram[n] for n in lengths.tolist()])
+    solution = packing.configuration_program(lengths, counts.astype(float), 2048, 20, 0.02)
+    filled = {c: x for c, x in solution.items() if lengths[list(c)].sum() == 2048}
+    alone = packing.best_fit_rest(lengths, counts, 2048)
+    plan = packing.round_program(filled, 1.0, lengths, counts, 2048)
+    configurations = {tuple(lengths[list(c)].tolist()) for c in filled}
+    placed = sum(len(c) * times for c, times in plan if c in configurations)
+    assert placed > counts.sum() / 2
+    assert sum(t for _, t in packing.plan_sequences(histogram, 2048)) <= histogram[2048] + sum(t for _, t in alone)
+
+
+def test_crc_of_every_piece(frame, tokenizers, prose):
+    file, text = f"{tokenizers}/byte_bpe_50k.json", prose(3, 900)
+    ids = [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, 0]
+    for r in packing.pack_documents(frame([text]), file, capacity=512).collect():
+        piece = np.array(ids[r.start : r.start + r.length], dtype="<u4").tobytes()
+        assert r.ids_crc32 == zlib.crc32(piece)
