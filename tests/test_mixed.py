@@ -72,3 +72,20 @@ def test_backtest_falls_back_and_reports_method(spark, tables_dir):
     assert r.n_scored > 0
     s = J.mixed_summary(spark, tables_dir).first()
     assert s.iterations >= 1 and s.residual_variance > 0
+
+
+def test_only_failed_fits_move_on_to_the_next_estimator(spark, monkeypatch):
+    from shelfcast.plans import mixed_demand as MD
+
+    def failing(error):
+        def make(cutoff):
+            model = MD.MixedDemandModel("failing", cutoff=cutoff)
+            monkeypatch.setattr(model, "fit", lambda frame: (_ for _ in ()).throw(error))
+            return model
+
+        return make
+
+    monkeypatch.setattr(MD, "random_slopes", failing(ArithmeticError("diverged")))
+    monkeypatch.setattr(MD, "random_intercept", failing(RuntimeError("executor lost")))
+    with pytest.raises(RuntimeError, match="executor lost"):
+        MD.backtest_mixed(spark.range(1))
