@@ -56,12 +56,83 @@ def test_random_intercept_matches_balanced_anova(spark):
     u = rng.normal(0, 1.0, k)
     rows = [(g, float(5 + u[g] + rng.normal(0, 0.5))) for g in range(k) for _ in range(n)]
     df = spark.createDataFrame(rows, "g int, y double")
-    fit = MixedModel("g", "y", [INTERCEPT], [INTERCEPT], max_iter=2000, tol=1e-12).fit(df)
+    fit = MixedModel("g", "y", [INTERCEPT], [INTERCEPT]).fit(df)
     y = np.array([r[1] for r in rows]).reshape(k, n)
     msw = ((y - y.mean(1, keepdims=True)) ** 2).sum() / (k * (n - 1))
     msb = n * ((y.mean(1) - y.mean()) ** 2).sum() / (k - 1)
-    assert fit.sigma2 == pytest.approx(msw, rel=1e-3)
-    assert fit.G[0, 0] == pytest.approx((msb - msw) / n, rel=1e-3)
+    assert fit.sigma2 == pytest.approx(msw, rel=1e-6)
+    assert fit.G[0, 0] == pytest.approx((msb - msw) / n, rel=1e-6)
+
+
+def dense_likelihood(x, z, y, group, G, s2):
+    """Restricted log-likelihood and coefficients from the whole covariance matrix."""
+    V = s2 * np.eye(len(y))
+    for g in np.unique(group):
+        own = np.flatnonzero(group == g)
+        V[np.ix_(own, own)] += z[own] @ G @ z[own].T
+    inverse = np.linalg.inv(V)
+    A = x.T @ inverse @ x
+    beta = np.linalg.solve(A, x.T @ inverse @ y)
+    r = y - x @ beta
+    rest = (len(y) - x.shape[1]) * np.log(2 * np.pi)
+    return -0.5 * (rest + np.linalg.slogdet(V)[1] + np.linalg.slogdet(A)[1] + r @ inverse @ r), beta
+
+
+@pytest.mark.parametrize("random", [["intercept", "price"], ["price"]])
+def test_fit_with_many_indicators_is_the_best_of_the_dense_model(spark, random):
+    """Indicators of 12 stores, prices a thousand times the other values, groups of 3 to 30 rows."""
+    rng = np.random.default_rng(3)
+    own = rng.normal(0, 0.6, (25, 2))
+    rows = []
+    for g in range(25):
+        for _ in range(int(rng.integers(3, 30))):
+            price, store = float(rng.normal(0, 1000)), int(rng.integers(0, 12))
+            y = 5 + 0.1 * store + own[g, 0] + (0.5 + own[g, 1]) * price / 1000 + rng.normal(0, 0.5)
+            rows.append((g, price, store, float(y)))
+    df = spark.createDataFrame(rows, "g int, price double, store int, y double")
+    entries = F.array_compact(F.array(
+        F.struct(F.lit(0).alias("idx"), F.col("price").alias("value")),
+        F.when(F.col("store") > 0, F.struct(F.col("store").alias("idx"), F.lit(1.0).alias("value"))),
+    ))
+    model = MixedModel("g", "y", [INTERCEPT, "price", *[f"store_{k}" for k in range(1, 12)]], random, x="x")
+    fit = model.fit(df.withColumn("x", entries))
+    assert fit.converged and fit.iterations < 20
+
+    group, price, store, y = np.array(rows).T
+    x = np.column_stack([np.ones(len(y)), price, *[store == k for k in range(1, 12)]])
+    z = np.column_stack([np.ones(len(y)) if r == INTERCEPT else price for r in random])
+    best, beta = dense_likelihood(x, z, y, group, fit.G, fit.sigma2)
+    assert fit.loglik == pytest.approx(best, rel=1e-9)
+    assert fit.beta == pytest.approx(beta, rel=1e-6, abs=1e-9)
+    for up in (0.97, 1.03):
+        assert dense_likelihood(x, z, y, group, fit.G * up, fit.sigma2)[0] < best
+        assert dense_likelihood(x, z, y, group, fit.G, fit.sigma2 * up)[0] < best
+
+
+def test_groups_without_own_level_get_variance_zero(spark):
+    """Group means closer together than chance: the best variance is 0, and the fit says so at once."""
+    rows = [(g, float(k % 2)) for g in range(10) for k in range(6)]
+    fit = MixedModel("g", "y", [INTERCEPT], [INTERCEPT]).fit(spark.createDataFrame(rows, "g int, y double"))
+    assert fit.converged
+    assert fit.G[0, 0] == pytest.approx(0, abs=1e-6)
+    assert fit.sigma2 == pytest.approx(15 / 59, rel=1e-4)
+
+
+def test_unfinished_fit_is_not_used(planted):
+    model = MD.random_slopes(max_iter=1).fit(planted[0])
+    assert not model.fit_.converged
+    with pytest.raises(ArithmeticError, match="not converged"):
+        model.predict(planted[0])
+
+
+def test_general_model_fixes_every_feature(spark, small_tables_dir):
+    from shelfcast.jobs import pooled as J
+
+    frame = J.frame(spark, small_tables_dir)
+    model = MD.general().fit(frame)
+    assert {"logprice_z", "vol_eq"} < set(model.fit_.fixed)
+    assert any(n.startswith("STORE_") for n in model.fit_.fixed) and any(n.startswith("BRAND_") for n in model.fit_.fixed)
+    assert model.predict(frame).filter(F.col("prediction").isNull()).isEmpty()
 
 
 def test_backtest_falls_back_and_reports_method(spark, tables_dir):
