@@ -248,14 +248,8 @@ def series_regression_raw(panel: DataFrame, factory: Callable = Ridge, min_train
     The price-cut prediction changes only the row's own price, so only the
     current/previous price ratio moves.
     """
-    feats = S.series_features(panel)
-    examples = S.supervised_rows(feats, min_train=min_train).select(*SERIES, "week").withColumn("_example", F.lit(True))
-    eligible = S.eligible_series(panel, min_train).select(*SERIES)
-    rows = feats.join(eligible, on=SERIES, how="left_semi")
-    rows = rows.join(examples, on=[*SERIES, "week"], how="left").withColumn(
-        "_example", F.coalesce(F.col("_example"), F.lit(False))
-    )
-    rows = rows.filter(F.col("_example") | (F.col("split") == "test"))
+    rows = S.with_example_flags(S.series_features(panel), min_train)
+    rows = rows.filter(F.col("_eligible") & (F.col("_example") | (F.col("split") == "test")))
     rows = rows.withColumn(
         "price_ratio_cf",
         F.when(F.col("prev_price") <= 0, F.lit(1.0)).otherwise(

@@ -198,26 +198,25 @@ def seasonal_naive(panel: DataFrame, season: int = SEASON) -> DataFrame:
     )
 
 
-def supervised_rows(features: DataFrame, min_train: int = 53, first: int = 52, last_n: int = 1024) -> DataFrame:
-    """Training examples of the per-series regressor.
+def with_example_flags(features: DataFrame, min_train: int = 53, first: int = 52, last_n: int = 1024) -> DataFrame:
+    """``features`` with ``_eligible`` (of the series) and ``_example`` (of the row).
 
     Qualifying series have a holdout row and at least ``min_train`` training
     rows; examples are their training rows with ``i >= first``, the last
-    ``last_n`` of them. ``features`` is ``series_features`` output.
+    ``last_n`` of them. Training rows come first in a series, so ``i`` and their
+    number tell how many follow, and counting by series is all that is needed.
     """
-    desc = Window.partitionBy(*SERIES, "split").orderBy(F.col("i").desc())
-    counted = features.withColumns(
-        {
-            "_train_rows": F.count(F.when(F.col("split") == "train", 1)).over(Window.partitionBy(*SERIES)),
-            "_test_rows": F.count(F.when(F.col("split") == "test", 1)).over(Window.partitionBy(*SERIES)),
-            "_rd": F.row_number().over(desc),
-        }
-    )
-    ok = (
-        (F.col("_test_rows") >= 1)
-        & (F.col("_train_rows") >= min_train)
-        & (F.col("split") == "train")
-        & (F.col("i") >= first)
-        & (F.col("_rd") <= last_n)
-    )
-    return counted.filter(ok).drop("_train_rows", "_test_rows", "_rd")
+    series = Window.partitionBy(*SERIES)
+    train = F.col("split") == "train"
+    counted = features.withColumns({
+        "_train_rows": F.count(F.when(train, 1)).over(series),
+        "_eligible": F.count(F.when(F.col("split") == "test", 1)).over(series) >= 1,
+    })
+    eligible = F.col("_eligible") & (F.col("_train_rows") >= min_train)
+    example = train & (F.col("i") >= first) & (F.col("_train_rows") - F.col("i") <= last_n)
+    return counted.withColumns({"_eligible": eligible, "_example": eligible & example}).drop("_train_rows")
+
+
+def supervised_rows(features: DataFrame, min_train: int = 53, first: int = 52, last_n: int = 1024) -> DataFrame:
+    """Training examples of the per-series regressor, with the columns of ``features`` (``series_features`` output)."""
+    return with_example_flags(features, min_train, first, last_n).filter("_example").drop("_eligible", "_example")
