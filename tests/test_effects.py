@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfcast.models import effects, lstsq
+from shelfcast.models import absorb, effects, lstsq
 from shelfcast.operators import encode as E
 from shelfcast.plans import pooled as PL
+from shelfcast.session import checkpoint_dir, stored
 
 SPEC = E.DesignSpec(["x"], [E.Categorical("store", "S"), E.Categorical("week", "W"), E.Categorical("product", None, drop_first=False)])
 
@@ -68,6 +70,20 @@ def test_models_with_many_levels_use_tables_of_effects(spark, monkeypatch):
     assert both.agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] < 1e-7
 
 
+def test_absorbing_effects_stores_the_rows_only_once(spark):
+    def size(path):
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
+
+    folder = checkpoint_dir(spark)
+    df = panel(spark, rows=20_000).dropna()
+    once = size(folder)
+    stored(df, "panel")
+    before = size(folder)
+    fit = absorb.absorb_fit(df, "y", ["x"], ["store", "week", "product"])
+    assert fit.converged and fit.sweeps > 2 and math.isclose(fit.coef[0], -2, abs_tol=0.02)
+    assert size(folder) - before < 2 * (before - once)
+
+
 def test_substitution_equals_predicting_each_market_again(spark):
     rng = random.Random(2)
     rows = [(s, w, f"p{p}", rng.gauss(0, 2), 100.0 * (s + 1)) for s in range(3) for w in range(4) for p in range(rng.randint(1, 5))]
