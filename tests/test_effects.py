@@ -51,6 +51,22 @@ def test_ridge_equals_the_dense_solution(spark):
     assert math.isclose(fit.coefficient("x"), want.coefficient("x"), abs_tol=1e-8) and math.isclose(fit.intercept, want.intercept, abs_tol=1e-8)
 
 
+def test_steps_read_pairs_of_features_instead_of_rows(spark, monkeypatch):
+    """Many rows that repeat the same pairs cost a step no more than few rows."""
+    read = []
+    apply = effects.CrossProducts.apply
+
+    def watched(self, vectors, columns):
+        read.append((self.both.count(), self.both.inputFiles()))
+        return apply(self, vectors, columns)
+
+    monkeypatch.setattr(effects.CrossProducts, "apply", watched)
+    df = panel(spark, stores=2, weeks=2, products=2, rows=2000).withColumn("x", F.col("x") + 10_000)
+    fit, (want, _) = effects.fit_effects(df, SPEC, "y"), dense(df, SPEC)
+    assert fit.converged and math.isclose(fit.coefficient("x"), want.coefficient("x"), abs_tol=1e-4)
+    assert read and all(n < 100 and not any("/design-" in f for f in files) for n, files in read)
+
+
 def test_new_levels_add_nothing(spark):
     fit = effects.fit_effects(panel(spark), SPEC, "y")
     new = spark.createDataFrame([(77, 55, "new", 0.0)], "store int, week int, product string, x double")
