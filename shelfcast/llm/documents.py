@@ -45,16 +45,6 @@ def sample_by_key(keys: DataFrame, key: str, rows: int) -> DataFrame:
     return keys.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(rows)
 
 
-def sampled_texts(docs: DataFrame, keys: DataFrame, key: str, text: str, rows: int) -> DataFrame:
-    """The texts of at most ``rows`` rows of ``keys`` (key and labels), for fitting a model.
-
-    The sample holds keys and labels of a bounded number of rows, so it is
-    broadcast; the texts are not shuffled.
-    """
-    chosen = sample_by_key(keys, key, rows)
-    return docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), key)
-
-
 def even_level(sizes: Sequence[int], rows: int) -> float:
     """The most rows that each group may give so that all together give ``rows``; small groups give all."""
     left = sorted(sizes)

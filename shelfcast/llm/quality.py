@@ -3,8 +3,8 @@
 Statistics of repetition, symbols, capitals, lengths and punctuation are
 taken from each whole text. What counts is by how much each leaves the range
 usual for good documents, so that ordinary documents look alike and random
-splits isolate the odd ones in few steps. How short a path is too short is
-calibrated on labelled documents.
+splits isolate the odd ones in few steps. The usual ranges, and how short a path
+is too short, come from all labelled documents.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.documents import sampled_texts, text_function
+from shelfcast.llm.documents import sample_by_key, text_function, with_keys
+from shelfcast.session import stored
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\x0b\x0c"
@@ -26,6 +28,9 @@ FEATURES = (
     "log_words", "word_length", "symbols", "exclamations", "capitals", "digits", "stops", "duplicate_lines",
     "repeated_words", "line_words", "distinct_words",
 )
+TREES, TREE_ROWS = 200, 64
+RANK_STEPS = 100_000  # the ends of a usual range are found to this share of the good documents
+SCORE_DIGITS = 5
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
 
@@ -90,7 +95,7 @@ def expected_path(n: np.ndarray | int) -> np.ndarray:
     return np.where(n < 2, 0.0, 2 * (np.log(m - 1) + 0.5772156649) - 2 * (m - 1) / m)
 
 
-def grow_forest(rows: np.ndarray, trees: int = 200, sample: int = 64, seed: int = 7) -> Forest:
+def grow_forest(rows: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 7) -> Forest:
     rng = np.random.default_rng(seed)
     sample = min(sample, len(rows))
     height = int(np.ceil(np.log2(max(2, sample))))
@@ -150,58 +155,77 @@ def base_rule_fails(counts: np.ndarray) -> np.ndarray:
     return (counts[:, 0] < 50) | (100 * counts[:, 4] > 50 * counts[:, 0])
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, keep: float) -> float:
-    """The threshold with the best balanced accuracy among those that keep ``keep`` of the good rows."""
-    least = np.quantile(scores[good], keep)
-    tried = np.unique(np.append(scores[scores >= least], least))
-    middle = np.append((tried[1:] + tried[:-1]) / 2, tried[-1] + 1e-9)
-    good_kept = np.searchsorted(np.sort(scores[good]), middle) / good.sum()
-    bad_kept = np.searchsorted(np.sort(scores[~good]), middle) / max(1, (~good).sum())
-    return float(middle[np.argmax(good_kept - bad_kept)])
+def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, keep: float) -> float:
+    """The threshold with the best balanced accuracy among those that keep ``keep`` of the good rows.
+
+    ``scores`` are distinct and ascending; ``good`` and ``bad`` count the rows of each.
+    """
+    good_kept = np.cumsum(good) / good.sum()
+    bad_kept = np.cumsum(bad) / max(1, bad.sum())
+    above = np.append((scores[1:] + scores[:-1]) / 2, scores[-1] + 10.0**-SCORE_DIGITS)
+    return float(above[np.argmax(np.where(good_kept >= keep, good_kept - bad_kept, -np.inf))])
 
 
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
-    rows: int = 8000,
     keep: float = 0.99,
     tail: float = 0.001,
     key: str = "doc_id",
     text: str = "text",
 ) -> QualityModel | None:
-    """Fit on at most ``rows`` labelled documents that pass the base rules.
+    """Fit on all labelled documents that pass the base rules.
 
     ``labels`` holds ``key`` and ``quality`` (1 good, 0 bad). ``tail`` is the
     share of good documents left outside the usual range on either side,
-    ``keep`` the share of them that the threshold must keep. Without good
+    ``keep`` the share of them that the threshold must keep. Each tree of the
+    forest isolates a few rows of its own, drawn from all. Without good
     labelled documents the result is None: only the base rules apply.
     """
-    known = labels.filter(F.col("quality").isNotNull()).select(key, "quality")
+    known = labels.filter(F.col("quality").isNotNull()).select(key, (F.col("quality") == 1).alias("good"))
     measured = text_function(measure_texts, MEASURED)
-    found = (
-        sampled_texts(docs, known, key, text, rows)
-        .select("quality", measured(F.col("text")).alias("m"))
-        .select("quality", *[f"m.{c}" for c in COUNTS], "m.features")
-        .toPandas()
-    )
-    found = found[~base_rule_fails(found[list(COUNTS)].to_numpy().reshape(-1, len(COUNTS)))]
-    good = found["quality"].to_numpy() == 1
-    if not good.any():
+    labelled = with_keys(docs.select(key, text), known, key, "inner")
+    found = labelled.select(key, "good", measured(F.col(text)).alias("m")).select(key, "good", "m.base_failed", "m.features")
+    found = stored(found.filter(~F.col("base_failed")).drop("base_failed"), "quality")
+    good = found.filter("good")
+    ends = [F.percentile_approx(F.col("features")[k], [tail, 1 - tail], RANK_STEPS) for k in range(len(FEATURES))]
+    usual = good.agg(F.array(*ends).alias("ends")).first()["ends"]
+    if usual[0] is None:
         return None
-    features = np.vstack(found["features"].to_list())
-    low, high = np.quantile(features[good], [tail, 1 - tail], axis=0)
-    rare = np.flatnonzero(~good)[: max(1, good.sum() // 20)]  # only what is rare gets isolated
-    seen = np.vstack([features[good], features[rare]])
-    model = QualityModel(grow_forest(excess(seen, low, high)), low, high, 1.0)
-    return model._replace(threshold=calibrate(model.anomaly(features), good, keep))
+    low, high = np.array(usual, dtype=float).T
+    seen = drawn_features(good, key, TREES * TREE_ROWS)
+    rare = drawn_features(found.filter(~F.col("good")), key, max(1, len(seen) // 20))  # only what is rare gets isolated
+    model = QualityModel(grow_forest(excess(np.vstack([seen, rare]), low, high)), low, high, 1.0)
+    score = feature_score(model)(F.col("features"))
+    counts = found.select("good", F.round(score, SCORE_DIGITS).alias("score")).groupBy("score").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
+    )
+    table = counts.toPandas().sort_values("score")  # one row per rounded score
+    return model._replace(threshold=calibrate(*(table[c].to_numpy() for c in ("score", "good", "bad")), keep))
+
+
+def drawn_features(rows: DataFrame, key: str, most: int) -> np.ndarray:
+    drawn = sample_by_key(rows.select(key, "features"), key, most).toPandas()
+    return np.array(drawn["features"].to_list(), dtype=float).reshape(-1, len(FEATURES))
+
+
+def feature_score(model: QualityModel) -> Callable[[Column], Column]:
+    """The isolation score as a function of a column of features."""
+
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        return pd.Series(model.anomaly(np.vstack(features.to_list())) if len(features) else [], dtype=float)
+
+    return score
 
 
-MEASURED = ", ".join(f"{c} long" for c in COUNTS) + ", features array<double>"
+MEASURED = "base_failed boolean, features array<double>"
 
 
 def measure_texts(texts: list[str]) -> dict[str, list]:
     measured = [measure(t) for t in texts]
-    return {c: [m[0][k] for m in measured] for k, c in enumerate(COUNTS)} | {"features": [m[1] for m in measured]}
+    counts = np.array([m[0] for m in measured], dtype=np.int64).reshape(-1, len(COUNTS))
+    return {"base_failed": base_rule_fails(counts), "features": [m[1] for m in measured]}
 
 
 def judge_texts(model: QualityModel | None) -> Callable[[list[str]], dict[str, np.ndarray]]:

@@ -25,6 +25,21 @@ def test_quality_counts_and_verdicts(frame, prose, spark):
     assert found[101].n_words == 0 and found[101].base_failed
 
 
+def test_the_quality_threshold_counts_every_labelled_document(frame, prose, monkeypatch):
+    taken, calibrate = [], quality.calibrate
+
+    def watched(scores, good, bad, keep):
+        taken.append((good.sum(), bad.sum()))
+        return calibrate(scores, good, bad, keep)
+
+    monkeypatch.setattr(quality, "calibrate", watched)
+    few = [prose(k, 60) for k in range(50)]
+    docs = frame([few[k % 50] + str(k) for k in range(9000)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 9 != 0).cast("int").alias("quality"))
+    assert quality.fit_quality(docs, labels) is not None
+    assert taken == [(8000, 1000)]
+
+
 def test_toxic_words_are_found_with_inserted_characters(prose, frame):
     insults = ("stinkhead", "blockbrain", "muckface")  # made up for the test
     texts = [f"{prose(k)} you {insults[k % 3]} {prose(k + 999, 30)} {insults[k % 2]}" if k % 3 == 0 else prose(k) for k in range(240)]
