@@ -10,7 +10,7 @@ from shelfcast.functions.columns import lenient_number
 from shelfcast.jobs import ingest, streaming
 from shelfcast.models import forecasters
 from shelfcast.sources import products, sales
-from shelfcast.sources.sales import MissingColumnError
+from shelfcast.sources.sales import SALES_SCHEMA, MissingColumnError, read_table
 from shelfcast.streaming import upsert as U
 
 
@@ -75,3 +75,19 @@ def test_repeated_product_codes_are_reported(spark, tmp_path):
     written = products.product_dimension_split(sheet).write(str(tmp_path))
     assert {(r.colupc, r.brand) for r in written.products.collect()} == {("1", "A"), ("2", "C")}
     assert [(r.colupc, r.brand, r.copies) for r in written.duplicates.collect()] == [("1", "B", 2)]
+
+
+def test_csv_files_are_shared_by_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    # made up for the test: codes with a comma, quotes and a line break
+    plain = ',IRI_KEY,WEEK,COLUPC,UNITS,PRICE\n' + "".join(f'{k},{k},1300,"a,""{k}""",1.0,2.0\n' for k in range(2000))
+    (tmp_path / "plain.csv").write_text(plain)
+    (tmp_path / "broken.csv").write_text(plain + '2000,2000,1300,"a\nb",1.0,2.0\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = {name: read_table(spark, str(tmp_path / f"{name}.csv"), SALES_SCHEMA, "csv") for name in ("plain", "broken")}
+        assert found["plain"].rdd.getNumPartitions() > 4 and found["broken"].rdd.getNumPartitions() == 1
+        codes = {name: {r.colupc for r in df.collect()} for name, df in found.items()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert codes["plain"] == {f'a,"{k}"' for k in range(2000)} and codes["broken"] == codes["plain"] | {"a\nb"}
