@@ -61,12 +61,26 @@ def test_steps_read_pairs_of_features_instead_of_rows(spark, monkeypatch):
         return apply(self, vectors, columns)
 
     monkeypatch.setattr(effects.CrossProducts, "apply", watched)
+    monkeypatch.setattr(effects, "VECTOR_NUMBERS", 0)  # few coefficients would be held as arrays
     df = panel(spark, stores=2, weeks=2, products=2, rows=2000).withColumn("x", F.col("x") + 10_000)
     fit, (want, _) = effects.fit_effects(df, SPEC, "y"), dense(df, SPEC)
     assert fit.converged and math.isclose(fit.coefficient("x"), want.coefficient("x"), abs_tol=1e-4)
     assert read and all(n < 100 and not any("/design-" in f for f in files) for n, files in read)
 
 
+def test_regions_without_common_products_take_no_more_random_vectors(spark, monkeypatch):
+    rng, lines = random.Random(4), []
+    apply = effects.PackedProducts.apply
+    monkeypatch.setattr(effects.PackedProducts, "apply", lambda self, vectors: lines.append(len(vectors)) or apply(self, vectors))
+    data = [(2 * region + rng.randrange(2), rng.randrange(5), f"r{region}p{rng.randrange(3)}", rng.random(), rng.gauss(region, 1))
+            for region in range(12) for _ in range(60)]
+    df = spark.createDataFrame(data, "store int, week int, product string, x double, y double")
+    fit, (want, vocab) = effects.fit_effects(df, SPEC, "y"), dense(df, SPEC)
+    found = {(r.level or r.factor): r.coefficient for r in fit.coefficients.filter("factor in ('x', 'product')").collect()}
+    assert fit.converged and max(lines) <= effects.PROBES + 1
+    assert np.allclose([found[f] for f in vocab.features if f in found], [c for f, c in zip(vocab.features, want.coef) if f in found], atol=1e-7)
+
+
 def test_new_levels_add_nothing(spark):
     fit = effects.fit_effects(panel(spark), SPEC, "y")
     new = spark.createDataFrame([(77, 55, "new", 0.0)], "store int, week int, product string, x double")
