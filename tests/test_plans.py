@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.jobs import ingest as JI
 from shelfcast.jobs import markets as JM
+from shelfcast.jobs import pooled as JP
 from shelfcast.jobs import scoring as JS
 from shelfcast.jobs import series as JSE
 
@@ -48,3 +49,7 @@ def test_no_unpartitioned_window_over_rows(spark, small_tables_dir):
     for job in (JM.market_shares, JSE.supervised_rows, JSE.context_window):
         plan = _plan(job(spark, small_tables_dir))
         assert "Exchange SinglePartition" not in plan or "Window" not in plan.split("Exchange SinglePartition")[0].splitlines()[-1]
+
+
+def test_indicators_are_listed_without_a_function_per_array_element(spark, small_tables_dir):
+    assert "lambda" not in _plan(JP.attribute_dummies(spark, small_tables_dir)).lower()
