@@ -13,6 +13,8 @@ number of weeks, so a per-series task never grows with the number of rows.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,10 +61,6 @@ def series_position(panel: DataFrame) -> DataFrame:
     return panel.withColumn("i", (F.row_number().over(ser()) - 1).cast("int"))
 
 
-def _rolling(k: int) -> Window:
-    return ser().rowsBetween(-k, -1)
-
-
 def lag_features(df: DataFrame, lags=LAGS) -> DataFrame:
     """Units ``k`` rows back; 0 when there is no such row."""
     return df.withColumns({f"lag_{k}": F.lag("units", k, 0.0).over(ser()) for k in lags})
@@ -71,13 +69,19 @@ def lag_features(df: DataFrame, lags=LAGS) -> DataFrame:
 def rolling_features(df: DataFrame, widths=ROLLING) -> DataFrame:
     """Mean and population deviation of the previous ``k`` rows (partial frames count).
 
-    An empty frame gives 0 for both.
+    An empty frame gives 0 for both. The previous rows are fetched once for all
+    widths: a moving frame per width would go through its rows again for every row.
     """
-    cols = {}
+    back = {j: f"_back_{j}" for j in range(max(widths), 0, -1)}
+    df = df.withColumns({name: F.lag("units", j).over(ser()) for j, name in back.items()})
+    means, spreads = {}, {}
     for k in widths:
-        cols[f"roll_mean_{k}"] = F.coalesce(F.avg("units").over(_rolling(k)), F.lit(0.0))
-        cols[f"roll_std_{k}"] = F.coalesce(F.stddev_pop("units").over(_rolling(k)), F.lit(0.0))
-    return df.withColumns(cols)
+        units = [F.col(back[j]) for j in range(k, 0, -1)]
+        n = reduce(add, [F.col(back[j]).isNotNull().cast("int") for j in range(k, 0, -1)])
+        means |= {f"_n_{k}": n, f"roll_mean_{k}": F.when(n > 0, reduce(add, [F.coalesce(u, F.lit(0.0)) for u in units]) / n).otherwise(0.0)}
+        squares = reduce(add, [F.coalesce((u - F.col(f"roll_mean_{k}")) * (u - F.col(f"roll_mean_{k}")), F.lit(0.0)) for u in units])
+        spreads[f"roll_std_{k}"] = F.when(F.col(f"_n_{k}") > 0, F.sqrt(squares / F.col(f"_n_{k}"))).otherwise(0.0)
+    return df.withColumns(means).withColumns(spreads).drop(*back.values(), *[f"_n_{k}" for k in widths])
 
 
 def price_features(df: DataFrame, price: Column | None = None) -> DataFrame:

@@ -53,3 +53,8 @@ def test_no_unpartitioned_window_over_rows(spark, small_tables_dir):
 
 def test_indicators_are_listed_without_a_function_per_array_element(spark, small_tables_dir):
     assert "lambda" not in _plan(JP.attribute_dummies(spark, small_tables_dir)).lower()
+
+
+def test_rolling_features_go_through_a_series_once(spark, small_tables_dir):
+    plan = _plan(JSE.rolling_features(spark, small_tables_dir)).lower()
+    assert "rowframe, -12, -12)" in plan and "rowframe, -12, -1)" not in plan
