@@ -167,6 +167,21 @@ def test_standard_dataset_and_design_round_trip(spark, frame):
     assert design.select(*KEYS).distinct().count() == frame.count()
 
 
+def test_standard_dataset_is_not_sorted_by_split(spark, frame, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    by = []
+    partition_by = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda w, *cols: by.append(cols) or partition_by(w, *cols))
+    written = PL.write_standard_dataset(frame, str(tmp_path))
+    assert not by, "such a write sorts its rows by the columns that it finds the partitions with"
+    rows = PL.standard_dataset(frame)
+    assert written.exceptAll(rows).isEmpty() and rows.exceptAll(written).isEmpty()
+    want = J._design(frame, E.DESIGN_PRODUCT_EFFECTS, "logunits").select(*KEYS, "feature", "value", "split")
+    design = spark.read.parquet(f"{tmp_path}/design").select(*want.columns)
+    assert design.exceptAll(want).isEmpty() and want.exceptAll(design).isEmpty()
+
+
 def test_absorbed_slopes_equal_dummy_coded_least_squares(spark, small_tables_dir):
     from shelfcast.jobs import pooled as JP
 
