@@ -182,6 +182,18 @@ def test_standard_dataset_is_not_sorted_by_split(spark, frame, tmp_path, monkeyp
     assert design.exceptAll(want).isEmpty() and want.exceptAll(design).isEmpty()
 
 
+def test_compared_models_read_only_the_columns_they_need(spark, small_tables_dir, monkeypatch):
+    from shelfcast.plans import compare_pooled as CP
+    from shelfcast.sources import tables
+
+    frames = []
+    scored = spark.range(1).select(F.lit("m").alias("method"), *[F.lit(1.0).alias(c) for c in PL.SCORE_COLUMNS])
+    monkeypatch.setattr(CP, "backtest_model", lambda name, frame, cutoff: frames.append(frame) or scored)
+    CP.compare_pooled_models(tables.sales(spark, small_tables_dir), tables.products(spark, small_tables_dir), models=("m",))
+    plan = frames[0].select("logprice")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "brand" not in plan
+
+
 def test_absorbed_slopes_equal_dummy_coded_least_squares(spark, small_tables_dir):
     from shelfcast.jobs import pooled as JP
 
